@@ -62,7 +62,7 @@ def first_present(v: Column, keys: Sequence[str]) -> Column:
 
     A key holding JSON null counts as present and yields a variant null;
     SQL NULL means none of the keys is present (or ``v`` is not an object)."""
-    return F.coalesce(*[F.try_variant_get(v, f"$.{k}") for k in keys])
+    return F.coalesce(*[F.try_variant_get(v, f"$.{k}", "variant") for k in keys])
 
 
 def variant_is_array(v: Column) -> Column:

@@ -15,11 +15,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callboard.functions import variant_is_object, variant_text
 from callboard.operators import calls as C
+from callboard.operators import catalog as CAT
 from callboard.operators import kpis as K
+from callboard.operators import normalize as N
 from callboard.operators import queues as Q
+from callboard.operators import requests as R
 from callboard.operators import validation as V
+from callboard.session import fresh_folder
 from callboard.settings import DEFAULT_DRIFT_THRESHOLD, DEFAULT_NUMBERS
+from callboard.sources import landing as L
 from callboard.sources.tables import read_table
 
 
@@ -204,3 +210,104 @@ def verdict_changes(spark, tables_dir, threshold=DEFAULT_DRIFT_THRESHOLD, number
 
 def verdict_summary(spark, tables_dir, threshold=DEFAULT_DRIFT_THRESHOLD, numbers=DEFAULT_NUMBERS):
     return V.verdict_summary(validate_days(spark, tables_dir, None, threshold, numbers))
+
+
+# --- Landed responses ----------------------------------------------------------
+
+
+def _landing(spark, tables_dir) -> DataFrame:
+    return _t(spark, tables_dir, "api_landing")
+
+
+def cdr_pages_unwrap(spark, tables_dir) -> DataFrame:
+    recs = L.cdr_page_records(_landing(spark, tables_dir))
+    r = F.col("record_v")
+    rid = F.when(variant_is_object(r), variant_text(F.try_variant_get(r, "$.id", "variant")))
+    return recs.select(
+        "target_date", "fetch_id", "page_no", "pos", rid.alias("record_id"),
+        F.to_json(r).alias("record"),
+    )
+
+
+def cdr_fetch_complete(spark, tables_dir) -> DataFrame:
+    return L.cdr_fetch_complete(L.page_facts(_landing(spark, tables_dir)))
+
+
+def queue_stats_unwrap(spark, tables_dir) -> DataFrame:
+    return L.stats_records(_landing(spark, tables_dir)).select(
+        "fetch_id", "target_date", "queue_id", "usable", F.to_json("record_v").alias("record")
+    )
+
+
+def queue_splits_unwrap(spark, tables_dir) -> DataFrame:
+    return L.plain_list_records(_landing(spark, tables_dir), "splits").select(
+        "fetch_id", "pos", "target_date", "queue_id", F.to_json("record_v").alias("record")
+    )
+
+
+def queue_list_unwrap(spark, tables_dir) -> DataFrame:
+    return L.plain_list_records(_landing(spark, tables_dir), "queues").select(
+        "fetch_id", "page_no", "pos", F.to_json("record_v").alias("record")
+    )
+
+
+def landing_quarantine(spark, tables_dir, quarantine_dir: str | None = None) -> DataFrame:
+    """Unusable landed pages with their reason. The rows, body included, are
+    written to ``quarantine_dir`` (a new folder under the checkpoint folder
+    unless given) and the listing is returned from that copy."""
+    out = quarantine_dir or fresh_folder(spark, "quarantine")
+    L.landing_quarantine(_landing(spark, tables_dir)).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out).select(
+        "fetch_id", "page_no", "endpoint", "target_date", "queue_id", "status", "reason"
+    )
+
+
+def landing_fetch_audit(spark, tables_dir) -> DataFrame:
+    return L.landing_fetch_audit(L.page_facts(_landing(spark, tables_dir)))
+
+
+def cdr_normalize(spark, tables_dir, now: dt.datetime | None = None) -> DataFrame:
+    recs = L.cdr_page_records(_landing(spark, tables_dir))
+    return N.cdr_normalize(recs, now).drop("target_date")
+
+
+def queue_stats_normalize(spark, tables_dir, now: dt.datetime | None = None) -> DataFrame:
+    return N.queue_stats_normalize(
+        L.stats_records(_landing(spark, tables_dir)), _t(spark, tables_dir, "queue_config"), now
+    )
+
+
+def queue_splits_normalize(spark, tables_dir, now: dt.datetime | None = None) -> DataFrame:
+    recs = L.plain_list_records(_landing(spark, tables_dir), "splits")
+    return N.queue_splits_normalize(recs, _t(spark, tables_dir, "queue_config"), now).drop(
+        "target_date"
+    )
+
+
+def queue_catalog_normalize(spark, tables_dir) -> DataFrame:
+    return N.queue_catalog_normalize(L.plain_list_records(_landing(spark, tables_dir), "queues"))
+
+
+def queue_label_infer(spark, tables_dir) -> DataFrame:
+    return CAT.queue_label_infer(_t(spark, tables_dir, "queue_config"))
+
+
+def queue_label_infer_whole_word(spark, tables_dir) -> DataFrame:
+    return CAT.queue_label_infer(_t(spark, tables_dir, "queue_config"), whole_word=True)
+
+
+def queue_catalog_diff(spark, tables_dir, whole_word: bool = False) -> DataFrame:
+    catalog = CAT.latest_catalog(queue_catalog_normalize(spark, tables_dir), whole_word)
+    return CAT.queue_catalog_diff(catalog, _t(spark, tables_dir, "queue_config"))
+
+
+def ingest_plan(spark, tables_dir, dates=None) -> DataFrame:
+    if dates is None:
+        dates = landing_dates(spark, tables_dir)
+    return R.ingest_plan(spark, dates, _t(spark, tables_dir, "queue_config"))
+
+
+def skip_failed_fetches(spark, tables_dir, dates=None) -> DataFrame:
+    plan = ingest_plan(spark, tables_dir, dates)
+    fetches = L.fetch_choice(L.page_facts(_landing(spark, tables_dir)))
+    return R.skip_failed_fetches(plan, fetches)
