@@ -19,14 +19,18 @@ from callboard.functions import variant_is_object, variant_text
 from callboard.operators import calls as C
 from callboard.operators import catalog as CAT
 from callboard.operators import kpis as K
+from callboard.operators import merge as M
 from callboard.operators import normalize as N
 from callboard.operators import queues as Q
 from callboard.operators import requests as R
 from callboard.operators import validation as V
+from callboard.plans import load as P
+from callboard.plans import tables as T
 from callboard.session import fresh_folder
 from callboard.settings import DEFAULT_DRIFT_THRESHOLD, DEFAULT_NUMBERS
 from callboard.sources import landing as L
-from callboard.sources.tables import read_table
+from callboard.sources.schemas import STORED_TABLES, TABLE_KEYS
+from callboard.sources.tables import Warehouse, read_table
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -311,3 +315,177 @@ def skip_failed_fetches(spark, tables_dir, dates=None) -> DataFrame:
     plan = ingest_plan(spark, tables_dir, dates)
     fetches = L.fetch_choice(L.page_facts(_landing(spark, tables_dir)))
     return R.skip_failed_fetches(plan, fetches)
+
+
+# --- Table changes and loads -----------------------------------------------------
+
+
+def _warehouse(spark, tables_dir, warehouse: str | None) -> Warehouse:
+    """The warehouse a job writes: ``warehouse`` when given (updated in
+    place), else a new folder under the checkpoint folder seeded from
+    ``tables_dir``."""
+    root = warehouse or fresh_folder(spark, "warehouse")
+    return Warehouse(spark, root, seed=tables_dir)
+
+
+def _all_landing_dates(spark, tables_dir, dates):
+    return landing_dates(spark, tables_dir) if dates is None else sorted(set(dates))
+
+
+def _prepared(spark, tables_dir, dates, now):
+    days = _all_landing_dates(spark, tables_dir, dates)
+    inp = P.prepare(
+        spark,
+        _landing(spark, tables_dir),
+        _t(spark, tables_dir, "raw_cdrs"),
+        _t(spark, tables_dir, "queue_config"),
+        days,
+        now or dt.datetime.now(),
+    )
+    return inp
+
+
+def off_date_records(spark, tables_dir, now=None) -> DataFrame:
+    """Records of each date's chosen CDR fetch that start on another date."""
+    days = landing_dates(spark, tables_dir)
+    lnd = P.landing_for(_landing(spark, tables_dir), days)
+    batch, _ = P.cdr_batches(lnd, L.page_facts(lnd), now or dt.datetime.now())
+    return batch.where(M.off_date_flag()).select(
+        "target_date", "fetch_id", "page_no", "pos", "cdr_id", "start_time"
+    )
+
+
+def cdr_batch_key_check(spark, tables_dir, now=None) -> DataFrame:
+    """Ids that would break the cdr_id key if each date's batch were applied
+    alone to the stored table."""
+    days = landing_dates(spark, tables_dir)
+    lnd = P.landing_for(_landing(spark, tables_dir), days)
+    batch, _ = P.cdr_batches(lnd, L.page_facts(lnd), now or dt.datetime.now())
+    return M.batch_key_check(_t(spark, tables_dir, "raw_cdrs"), batch)
+
+
+def cdr_refetch_diff(spark, tables_dir, now=None) -> DataFrame:
+    days = landing_dates(spark, tables_dir)
+    lnd = P.landing_for(_landing(spark, tables_dir), days)
+    batch, _ = P.cdr_batches(lnd, L.page_facts(lnd), now or dt.datetime.now())
+    return M.refetch_diff(_t(spark, tables_dir, "raw_cdrs"), batch)
+
+
+def ingest_counts(spark, tables_dir, dates=None, now=None) -> DataFrame:
+    return _prepared(spark, tables_dir, dates, now).counts
+
+
+def key_violations(spark, tables_dir) -> DataFrame:
+    out = None
+    for name, key in TABLE_KEYS.items():
+        required = ("state",) if name == "trust_state" else ()
+        v = M.key_violations(_t(spark, tables_dir, name), name, key, required)
+        out = v if out is None else out.unionByName(v)
+    return out
+
+
+def cdr_replace_day(spark, tables_dir, dates=None, now=None, warehouse=None) -> DataFrame:
+    """Reload each date's calls from its latest complete fetch, in date
+    order, skipping dates whose batch would break the key. Writes only the
+    changed day partitions (the whole table into a new warehouse) and a
+    report of the skipped dates; returns the new table."""
+    wh = _warehouse(spark, tables_dir, warehouse)
+    inp = _prepared(spark, tables_dir, dates, now)
+    stored = wh.read("raw_cdrs")
+    part, changed, null_changes = M.cdr_apply(stored, inp.batch, inp.accepted)
+    P._write_cdrs(wh, stored, part, changed, null_changes, M.cdr_replace(stored, inp.batch, inp.accepted))
+    _report_rejected(spark, wh, inp.rejected)
+    return wh.read("raw_cdrs")
+
+
+def _report_rejected(spark, wh: Warehouse, rejected) -> None:
+    V.date_frame(spark, rejected).withColumnRenamed("call_date", "target_date").withColumn(
+        "reason", F.lit("cdr_id key")
+    ).write.mode("append").parquet(f"{wh.root}/_reports/rejected_cdr_dates")
+
+
+def queue_stats_replace(spark, tables_dir, dates=None, now=None, warehouse=None) -> DataFrame:
+    wh = _warehouse(spark, tables_dir, warehouse)
+    inp = _prepared(spark, tables_dir, dates, now)
+    wh.write("raw_queue_stats", M.queue_stats_replace(wh.read("raw_queue_stats"), inp.stats_rows))
+    return wh.read("raw_queue_stats")
+
+
+def queue_splits_upsert(spark, tables_dir, dates=None, now=None, warehouse=None) -> DataFrame:
+    wh = _warehouse(spark, tables_dir, warehouse)
+    inp = _prepared(spark, tables_dir, dates, now)
+    new = M.queue_splits_upsert(wh.read("raw_queue_splits"), M.split_writes(inp.split_rows))
+    wh.write("raw_queue_splits", new)
+    return wh.read("raw_queue_splits")
+
+
+def trust_seed(spark, tables_dir, now=None, warehouse=None) -> DataFrame:
+    wh = _warehouse(spark, tables_dir, warehouse)
+    wh.write("trust_state", M.trust_seed(wh.read("trust_state"), now or dt.datetime.now()))
+    return wh.read("trust_state")
+
+
+def _fresh_verdicts(spark, tables_dir, dates, threshold, numbers):
+    days = _all_landing_dates(spark, tables_dir, dates)
+    return V.validate_days(
+        V.date_frame(spark, days), kpi_for_date(spark, tables_dir, days, numbers), threshold
+    )
+
+
+def validation_upsert(
+    spark, tables_dir, dates=None, threshold=DEFAULT_DRIFT_THRESHOLD, numbers=DEFAULT_NUMBERS,
+    warehouse=None,
+) -> DataFrame:
+    wh = _warehouse(spark, tables_dir, warehouse)
+    verdicts = _fresh_verdicts(spark, tables_dir, dates, threshold, numbers)
+    wh.write("validation_days", M.validation_upsert(wh.read("validation_days"), verdicts))
+    return wh.read("validation_days")
+
+
+def trust_block(
+    spark, tables_dir, dates=None, now=None, threshold=DEFAULT_DRIFT_THRESHOLD,
+    numbers=DEFAULT_NUMBERS, warehouse=None,
+) -> DataFrame:
+    wh = _warehouse(spark, tables_dir, warehouse)
+    verdicts = _fresh_verdicts(spark, tables_dir, dates, threshold, numbers)
+    wh.write("trust_state", M.trust_block(wh.read("trust_state"), verdicts, now or dt.datetime.now()))
+    return wh.read("trust_state")
+
+
+def daily_load(
+    spark, tables_dir, dates=None, numbers=DEFAULT_NUMBERS, threshold=DEFAULT_DRIFT_THRESHOLD,
+    now=None, warehouse=None,
+) -> DataFrame:
+    """Load the landed days into the stored tables, then judge every date on
+    the new tables; returns the verdicts."""
+    wh = _warehouse(spark, tables_dir, warehouse)
+    days = _all_landing_dates(spark, tables_dir, dates)
+    return P.run_load(spark, wh, days, numbers, threshold, now, point_in_time=False).verdicts
+
+
+def backfill_load(
+    spark, tables_dir, dates=None, numbers=DEFAULT_NUMBERS, threshold=DEFAULT_DRIFT_THRESHOLD,
+    now=None, warehouse=None,
+) -> DataFrame:
+    """Load many landed days in one job with the tables and verdicts of
+    loading them one day at a time in date order."""
+    wh = _warehouse(spark, tables_dir, warehouse)
+    days = _all_landing_dates(spark, tables_dir, dates)
+    return P.run_load(spark, wh, days, numbers, threshold, now, point_in_time=True).verdicts
+
+
+def tables_init(spark, tables_dir, warehouse=None, now=None) -> DataFrame:
+    """Create the six tables (layout of those in ``tables_dir``) in a
+    warehouse that lacks them, seed trust, and return the column layout."""
+    layouts = {n: _t(spark, tables_dir, n).schema for n in STORED_TABLES}
+    return T.tables_init(spark, warehouse or fresh_folder(spark, "warehouse"), layouts, now)
+
+
+def queue_bootstrap(spark, tables_dir, now=None, whole_word=False, warehouse=None) -> DataFrame:
+    """Discover and label queues from landed catalogue responses and upsert
+    them into queue_config; records without an id are written to a report
+    folder. Returns the new queue_config."""
+    wh = _warehouse(spark, tables_dir, warehouse)
+    new, no_id = T.queue_bootstrap(spark, wh, now, whole_word)
+    no_id.write.mode("append").parquet(f"{wh.root}/_reports/queues_without_id")
+    return new

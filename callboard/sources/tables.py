@@ -23,6 +23,11 @@ from callboard.sources.schemas import ALL_TABLES
 
 PARTITION_COLUMN = "call_date"
 
+# Day partitions are written by the tasks that hold their rows, sorted by day
+# within each task: no shuffle, and a day holding a third of all calls is
+# spread over many tasks instead of landing on one. Files are capped in rows.
+MAX_RECORDS_PER_FILE = 5_000_000
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -95,8 +100,11 @@ class Warehouse:
         writer = staged.write.mode("overwrite")
         if name == "raw_cdrs":
             staged = staged.withColumn(PARTITION_COLUMN, cdr_day())
-            writer = staged.repartition(PARTITION_COLUMN).write.mode("overwrite").partitionBy(
-                PARTITION_COLUMN
+            writer = (
+                staged.sortWithinPartitions(PARTITION_COLUMN)
+                .write.mode("overwrite")
+                .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+                .partitionBy(PARTITION_COLUMN)
             )
         writer.parquet(table_path(self.root, name))
         self._written.add(name)
@@ -115,8 +123,9 @@ class Warehouse:
         )
         staged = self._stage(out, "raw_cdrs-days")
         (
-            staged.repartition(PARTITION_COLUMN)
+            staged.sortWithinPartitions(PARTITION_COLUMN)
             .write.mode("overwrite")
+            .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION_COLUMN)
             .parquet(table_path(self.root, "raw_cdrs"))
