@@ -394,16 +394,10 @@ def cdr_replace_day(spark, tables_dir, dates=None, now=None, warehouse=None) ->
     stored = wh.read("raw_cdrs")
     part, changed, null_changes = M.cdr_apply(stored, inp.batch, inp.accepted)
     P._write_cdrs(wh, stored, part, changed, null_changes, M.cdr_replace(stored, inp.batch, inp.accepted))
-    _report_rejected(spark, wh, inp.rejected)
+    P.report_rejected(spark, wh, inp.rejected)
     return wh.read("raw_cdrs")
 
 
-def _report_rejected(spark, wh: Warehouse, rejected) -> None:
-    V.date_frame(spark, rejected).withColumnRenamed("call_date", "target_date").withColumn(
-        "reason", F.lit("cdr_id key")
-    ).write.mode("append").parquet(f"{wh.root}/_reports/rejected_cdr_dates")
-
-
 def queue_stats_replace(spark, tables_dir, dates=None, now=None, warehouse=None) -> DataFrame:
     wh = _warehouse(spark, tables_dir, warehouse)
     inp = _prepared(spark, tables_dir, dates, now)

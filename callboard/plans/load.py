@@ -220,6 +220,8 @@ def run_load(
     counts = inp.counts.checkpoint(eager=True)
 
     _write_cdrs(wh, stored_cdrs, cdr_part, changed, null_changes, new_cdrs)
+    report_rejected(spark, wh, inp.rejected)
+    counts.write.mode("append").parquet(f"{wh.root}/_reports/ingest_counts")
     wh.write("raw_queue_stats", new_stats)
     wh.write("raw_queue_splits", new_splits)
     wh.write("validation_days", new_validation)
@@ -234,6 +236,14 @@ def run_load(
     )
 
 
+def report_rejected(spark: SparkSession, wh: Warehouse, rejected: Sequence[dt.date]) -> None:
+    """Append the dates whose batch was refused (it would break the cdr_id
+    key) to the warehouse's report folder."""
+    V.date_frame(spark, rejected).select(
+        F.col("call_date").alias("target_date"), F.lit("cdr_id key").alias("reason")
+    ).write.mode("append").parquet(f"{wh.root}/_reports/rejected_cdr_dates")
+
+
 def _write_cdrs(wh, stored, part, changed, null_changes, whole) -> None:
     """Overwrite only the changed day partitions when the table already
     lives in the warehouse; otherwise (first write, or a changed day left

@@ -218,3 +218,55 @@ def cdr_normalize(e, target_date):
         "user_extension": json_text(e.get("user")),
         "ingestion_batch": f"daily-{target_date.isoformat()}" if target_date else None,
     }
+
+
+# --- Sequential loads, one date at a time ---------------------------------------
+
+
+def chosen_cdr_fetch(rows, day):
+    done = {
+        fid: v for fid, v in fetch_complete(rows).items() if v[0] == day and v[2]
+    }
+    return max(done) if done else None
+
+
+def cdr_batch(rows, day):
+    """Normalised records of the date's latest complete fetch, in page and
+    position order (object elements only)."""
+    fid = chosen_cdr_fetch(rows, day)
+    if fid is None:
+        return []
+    out = []
+    for td, f, page, pos, e in sorted(
+        (x for x in cdr_page_records(rows) if x[1] == fid), key=lambda x: (x[2], x[3])
+    ):
+        if isinstance(e, dict):
+            out.append(cdr_normalize(e, td))
+    return out
+
+
+def _sd(ts):
+    return ts.date() if ts is not None else None
+
+
+def apply_cdr_day(stored: list[dict], batch: list[dict], day) -> tuple[list[dict], bool]:
+    """One date's reload; returns the new rows and whether it was applied."""
+    if not batch:
+        return stored, False
+    off = {(b["cdr_id"], _sd(b["start_time"])) for b in batch if _sd(b["start_time"]) != day}
+    new = [
+        r
+        for r in stored
+        if _sd(r["start_time"]) != day and (r["cdr_id"], _sd(r["start_time"])) not in off
+    ] + batch
+    ids = Counter_ids(new)
+    if None in ids or any(c > 1 for c in ids.values()):
+        return stored, False
+    return new, True
+
+
+def Counter_ids(rows):
+    c: dict = {}
+    for r in rows:
+        c[r["cdr_id"]] = c.get(r["cdr_id"], 0) + 1
+    return c
