@@ -29,6 +29,7 @@ from callboard.plans import tables as T
 from callboard.session import fresh_folder
 from callboard.settings import DEFAULT_DRIFT_THRESHOLD, DEFAULT_NUMBERS
 from callboard.sources import landing as L
+from callboard.streaming import jobs as S
 from callboard.sources.schemas import STORED_TABLES, TABLE_KEYS
 from callboard.sources.tables import Warehouse, read_table
 
@@ -483,3 +484,63 @@ def queue_bootstrap(spark, tables_dir, now=None, whole_word=False, warehouse=Non
     new, no_id = T.queue_bootstrap(spark, wh, now, whole_word)
     no_id.write.mode("append").parquet(f"{wh.root}/_reports/queues_without_id")
     return new
+
+
+# --- Streams -----------------------------------------------------------------------
+
+
+def _folder(spark, given, purpose):
+    return given or fresh_folder(spark, purpose)
+
+
+def hourly_calls_stream(spark, tables_dir, output=None, checkpoint=None, numbers=DEFAULT_NUMBERS):
+    """Hourly monitored-call counts kept current as call files arrive; runs
+    until the files present are consumed and returns the output table."""
+    out, ck = _folder(spark, output, "hourly"), _folder(spark, checkpoint, "hourly-ckpt")
+    S.hourly_calls_stream(S.table_stream(spark, tables_dir, "raw_cdrs"), out, ck, numbers).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def kpi_daily_stream(spark, tables_dir, output=None, checkpoint=None, numbers=DEFAULT_NUMBERS):
+    """The daily board kept current as call and queue files arrive."""
+    out, ck = _folder(spark, output, "board"), _folder(spark, checkpoint, "board-ckpt")
+    q = S.kpi_daily_stream(
+        S.table_stream(spark, tables_dir, "raw_cdrs"),
+        S.table_stream(spark, tables_dir, "raw_queue_splits"),
+        S.table_stream(spark, tables_dir, "raw_queue_stats"),
+        out,
+        ck,
+        numbers,
+    )
+    q.awaitTermination()
+    return spark.read.parquet(out)
+
+
+def landing_health_stream(spark, tables_dir, output=None, checkpoint=None):
+    """Pages, copies, unusable pages and fetches per endpoint and date,
+    kept current as landing files arrive."""
+    out, ck = _folder(spark, output, "health"), _folder(spark, checkpoint, "health-ckpt")
+    S.landing_health_stream(S.table_stream(spark, tables_dir, "api_landing"), out, ck).awaitTermination()
+    return S.landing_health_result(out, spark)
+
+
+def incremental_ingest(
+    spark, tables_dir, warehouse=None, checkpoint=None, numbers=DEFAULT_NUMBERS,
+    threshold=DEFAULT_DRIFT_THRESHOLD, now=None,
+):
+    """The daily load run continuously over landing files as they arrive;
+    returns the verdicts once the files present are consumed."""
+    wh = _folder(spark, warehouse, "warehouse")
+    ck = _folder(spark, checkpoint, "ingest-ckpt")
+    q = S.incremental_ingest(
+        spark,
+        S.table_stream(spark, tables_dir, "api_landing"),
+        wh,
+        ck,
+        seed=tables_dir,
+        numbers=numbers,
+        threshold=threshold,
+        now=now or dt.datetime.now(),
+    )
+    q.awaitTermination()
+    return S.incremental_verdicts(spark, wh)

@@ -201,9 +201,13 @@ def _removed_later(rows: DataFrame, acc_batch: DataFrame, accepted: Sequence[dt.
 
 
 def cdr_apply(
-    stored: DataFrame, batch: DataFrame, accepted: Sequence[dt.date]
+    stored: DataFrame,
+    batch: DataFrame,
+    accepted: Sequence[dt.date],
+    extra_days: Sequence[dt.date | None] = (),
 ) -> tuple[DataFrame, list[dt.date], bool]:
-    """New contents of the day partitions the accepted dates change.
+    """New contents of the day partitions the accepted dates change, plus
+    any ``extra_days`` to rewrite (``None`` is the NULL-start partition).
 
     Returns the rows of those partitions, the changed start dates, and
     whether the NULL-start partition changes. Stored rows outside the
@@ -212,8 +216,11 @@ def cdr_apply(
     changed = sorted(
         {r[0] for r in acc_batch.select("start_date").distinct().collect() if r[0] is not None}
         | set(accepted)
+        | {d for d in extra_days if d is not None}
+    )
+    null_changes = None in set(extra_days) or (
+        acc_batch.where(F.col("start_date").isNull()).limit(1).count() > 0
     )
-    null_changes = acc_batch.where(F.col("start_date").isNull()).limit(1).count() > 0
     in_changed = _in_dates(F.to_date("start_time"), changed)
     if null_changes:
         in_changed = in_changed | F.col("start_time").isNull()
@@ -227,9 +234,14 @@ def cdr_apply(
     return kept.select(*CDR_COLUMNS), changed, null_changes
 
 
-def cdr_replace(stored: DataFrame, batch: DataFrame, accepted: Sequence[dt.date]) -> DataFrame:
+def cdr_replace(
+    stored: DataFrame,
+    batch: DataFrame,
+    accepted: Sequence[dt.date],
+    extra_days: Sequence[dt.date | None] = (),
+) -> DataFrame:
     """The whole new ``raw_cdrs``."""
-    part, changed, null_changes = cdr_apply(stored, batch, accepted)
+    part, changed, null_changes = cdr_apply(stored, batch, accepted, extra_days)
     untouched = ~_in_dates(F.to_date("start_time"), changed)
     untouched = untouched & F.col("start_time").isNotNull() if null_changes else (
         untouched | F.col("start_time").isNull()

@@ -168,14 +168,6 @@ def ingest_counts(
     return cdr.unionByName(feeds)
 
 
-def _new_tables(wh: Warehouse, inp: LoadInputs):
-    cdrs = wh.read("raw_cdrs")
-    stats = M.queue_stats_replace(wh.read("raw_queue_stats"), conform_stats(inp.stats_rows))
-    writes = M.split_writes(inp.split_rows)
-    splits = M.queue_splits_upsert(wh.read("raw_queue_splits"), writes)
-    return cdrs, stats, splits, writes
-
-
 def conform_stats(rows: DataFrame) -> DataFrame:
     return rows.drop("fetch_id")
 
@@ -188,35 +180,48 @@ def run_load(
     threshold: float = DEFAULT_DRIFT_THRESHOLD,
     now: dt.datetime | None = None,
     point_in_time: bool = False,
+    source=None,
 ) -> LoadResult:
     """Load and judge ``dates``; ``point_in_time`` judges each date as it
-    stood right after it loaded (backfill), else on the final tables."""
+    stood right after it loaded (backfill), else on the final tables.
+
+    ``source`` gives the stored state to load onto (default: the warehouse
+    itself). A source that keeps its own copy of ``raw_cdrs`` days
+    (``save_days``/``saved_day_list``) is told which days are about to
+    change, and those days are rewritten on every run."""
     now = now or dt.datetime.now()
+    src = source or wh
     days = sorted(set(dates))
-    landing = wh.read("api_landing")
-    stored_cdrs = wh.read("raw_cdrs")
-    queue_config = wh.read("queue_config")
-    inp = prepare(spark, landing, stored_cdrs, queue_config, days, now)
+    landing = src.read("api_landing")
+    inp = prepare(spark, landing, src.read("raw_cdrs"), src.read("queue_config"), days, now)
 
     quarantine_path = f"{wh.root}/_quarantine/run-{uuid.uuid4().hex}"
     L.landing_quarantine(landing_for(landing, days)).write.mode("errorifexists").parquet(
         quarantine_path
     )
 
-    cdr_part, changed, null_changes = M.cdr_apply(stored_cdrs, inp.batch, inp.accepted)
-    new_cdrs = M.cdr_replace(stored_cdrs, inp.batch, inp.accepted)
-    _, new_stats, new_splits, writes = _new_tables(wh, inp)
+    extra: list = []
+    if hasattr(src, "save_days"):
+        _, changed, null_changes = M.cdr_apply(src.read("raw_cdrs"), inp.batch, inp.accepted)
+        src.save_days(list(changed) + ([None] if null_changes else []))
+        extra = src.saved_day_list()
+    stored_cdrs = src.read("raw_cdrs")
+    cdr_part, changed, null_changes = M.cdr_apply(stored_cdrs, inp.batch, inp.accepted, extra)
+    new_cdrs = M.cdr_replace(stored_cdrs, inp.batch, inp.accepted, extra)
+    new_stats = M.queue_stats_replace(src.read("raw_queue_stats"), conform_stats(inp.stats_rows))
+    writes = M.split_writes(inp.split_rows)
+    new_splits = M.queue_splits_upsert(src.read("raw_queue_splits"), writes)
 
     date_df = V.date_frame(spark, days)
     if point_in_time:
         cdr_view = M.cdr_rows_at_load(stored_cdrs, inp.batch, inp.accepted)
-        split_view = M.splits_at_load(wh.read("raw_queue_splits"), writes)
+        split_view = M.splits_at_load(src.read("raw_queue_splits"), writes)
     else:
         cdr_view, split_view = new_cdrs, new_splits
     board = K.kpi_for_date(cdr_view, split_view, new_stats, days, numbers)
     verdicts = V.validate_days(date_df, board, threshold).checkpoint(eager=True)
-    new_validation = M.validation_upsert(wh.read("validation_days"), verdicts)
-    new_trust = M.trust_block(wh.read("trust_state"), verdicts, now)
+    new_validation = M.validation_upsert(src.read("validation_days"), verdicts)
+    new_trust = M.trust_block(src.read("trust_state"), verdicts, now)
     counts = inp.counts.checkpoint(eager=True)
 
     _write_cdrs(wh, stored_cdrs, cdr_part, changed, null_changes, new_cdrs)
