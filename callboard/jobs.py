@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from callboard.functions import variant_is_object, variant_text
 from callboard.operators import calls as C
 from callboard.operators import catalog as CAT
+from callboard.operators import forecast as FC
 from callboard.operators import kpis as K
 from callboard.operators import merge as M
 from callboard.operators import normalize as N
@@ -544,3 +545,9 @@ def incremental_ingest(
     )
     q.awaitTermination()
     return S.incremental_verdicts(spark, wh)
+
+
+def volume_forecast(spark, tables_dir, horizon_days: int = 28) -> DataFrame:
+    """Daily volume forecast per queue label for the weeks after the stored
+    history (trend plus weekday effect, with a band)."""
+    return FC.volume_forecast(_t(spark, tables_dir, "raw_queue_splits"), horizon_days)
