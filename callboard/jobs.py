@@ -395,7 +395,8 @@ def cdr_replace_day(spark, tables_dir, dates=None, now=None, warehouse=None) ->
     inp = _prepared(spark, tables_dir, dates, now)
     stored = wh.read("raw_cdrs")
     part, changed, null_changes = M.cdr_apply(stored, inp.batch, inp.accepted)
-    P._write_cdrs(wh, stored, part, changed, null_changes, M.cdr_replace(stored, inp.batch, inp.accepted))
+    whole = M.cdr_whole(stored, part, changed, null_changes)
+    P._write_cdrs(wh, stored, part, changed, null_changes, whole)
     P.report_rejected(spark, wh, inp.rejected)
     return wh.read("raw_cdrs")
 

@@ -241,7 +241,13 @@ def cdr_replace(
     extra_days: Sequence[dt.date | None] = (),
 ) -> DataFrame:
     """The whole new ``raw_cdrs``."""
-    part, changed, null_changes = cdr_apply(stored, batch, accepted, extra_days)
+    return cdr_whole(stored, *cdr_apply(stored, batch, accepted, extra_days))
+
+
+def cdr_whole(
+    stored: DataFrame, part: DataFrame, changed: Sequence[dt.date], null_changes: bool
+) -> DataFrame:
+    """The whole table from the stored rows and the changed partitions."""
     untouched = ~_in_dates(F.to_date("start_time"), changed)
     untouched = untouched & F.col("start_time").isNotNull() if null_changes else (
         untouched | F.col("start_time").isNull()

@@ -22,10 +22,13 @@ as it stood right after that date loaded, which equals running
 from __future__ import annotations
 
 import datetime as dt
+import logging
+import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +44,21 @@ from callboard.sources.tables import Warehouse, conform, try_read_table
 from callboard.sources.schemas import RAW_CDRS
 
 
+log = logging.getLogger(__name__)
+
+
+class _Steps:
+    """Logs the wall-clock time of each step of a load."""
+
+    def __init__(self) -> None:
+        self.t = time.perf_counter()
+
+    def __call__(self, what: str) -> None:
+        now = time.perf_counter()
+        log.info("load step %s took %.2fs", what, now - self.t)
+        self.t = now
+
+
 @dataclass
 class LoadInputs:
     """Everything a load derives from the landing table before writing."""
@@ -94,12 +112,16 @@ def prepare(
     now: dt.datetime,
 ) -> LoadInputs:
     checkpoint_root(spark)
+    step = _Steps()
     days = sorted(set(dates))
-    lnd = landing_for(landing, days)
+    lnd = L.parsed(landing_for(landing, days)).persist(StorageLevel.MEMORY_AND_DISK)
     facts = L.page_facts(lnd).checkpoint(eager=True)
+    step("page facts")
     batch, fetches = cdr_batches(lnd, facts, now)
     batch = batch.checkpoint(eager=True)
+    step("call batches")
     accepted, rejected = M.resolve_cdr_dates(stored_cdrs, batch)
+    step("key decisions")
 
     plan = R.ingest_plan(spark, days, queue_config)
     requests = R.skip_failed_fetches(plan, L.fetch_choice(facts))
@@ -109,6 +131,10 @@ def prepare(
     )
     split_recs = L.plain_list_records(lnd, "splits").join(chosen, "fetch_id", "left_semi")
     split_rows = N.queue_splits_normalize(split_recs, queue_config, now)
+    stats_rows = stats_rows.checkpoint(eager=True)
+    split_rows = split_rows.checkpoint(eager=True)
+    lnd.unpersist()
+    step("queue reports")
     counts = ingest_counts(plan, requests, fetches, batch, split_rows, rejected)
     return LoadInputs(
         days, facts, fetches, batch, accepted, rejected, plan, requests, stats_rows, split_rows,
@@ -194,11 +220,10 @@ def run_load(
     days = sorted(set(dates))
     landing = src.read("api_landing")
     inp = prepare(spark, landing, src.read("raw_cdrs"), src.read("queue_config"), days, now)
-
+    step = _Steps()
     quarantine_path = f"{wh.root}/_quarantine/run-{uuid.uuid4().hex}"
-    L.landing_quarantine(landing_for(landing, days)).write.mode("errorifexists").parquet(
-        quarantine_path
-    )
+    L.quarantine_from_facts(inp.facts).write.mode("errorifexists").parquet(quarantine_path)
+    step("quarantine")
 
     extra: list = []
     if hasattr(src, "save_days"):
@@ -207,7 +232,8 @@ def run_load(
         extra = src.saved_day_list()
     stored_cdrs = src.read("raw_cdrs")
     cdr_part, changed, null_changes = M.cdr_apply(stored_cdrs, inp.batch, inp.accepted, extra)
-    new_cdrs = M.cdr_replace(stored_cdrs, inp.batch, inp.accepted, extra)
+    cdr_part = cdr_part.checkpoint(eager=True)
+    new_cdrs = M.cdr_whole(stored_cdrs, cdr_part, changed, null_changes)
     new_stats = M.queue_stats_replace(src.read("raw_queue_stats"), conform_stats(inp.stats_rows))
     writes = M.split_writes(inp.split_rows)
     new_splits = M.queue_splits_upsert(src.read("raw_queue_splits"), writes)
@@ -220,17 +246,21 @@ def run_load(
         cdr_view, split_view = new_cdrs, new_splits
     board = K.kpi_for_date(cdr_view, split_view, new_stats, days, numbers)
     verdicts = V.validate_days(date_df, board, threshold).checkpoint(eager=True)
+    step("verdicts")
     new_validation = M.validation_upsert(src.read("validation_days"), verdicts)
     new_trust = M.trust_block(src.read("trust_state"), verdicts, now)
     counts = inp.counts.checkpoint(eager=True)
+    step("counts")
 
     _write_cdrs(wh, stored_cdrs, cdr_part, changed, null_changes, new_cdrs)
+    step("write raw_cdrs")
     report_rejected(spark, wh, inp.rejected)
     counts.write.mode("append").parquet(f"{wh.root}/_reports/ingest_counts")
     wh.write("raw_queue_stats", new_stats)
     wh.write("raw_queue_splits", new_splits)
     wh.write("validation_days", new_validation)
     wh.write("trust_state", new_trust)
+    step("write other tables")
     return LoadResult(
         verdicts=verdicts,
         rejected_dates=inp.rejected,

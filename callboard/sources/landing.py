@@ -34,7 +34,16 @@ LIST_KEYS = ("data", "results")
 PAGE_KEY = ["fetch_id", "page_no"]
 
 
+def parsed(landing: DataFrame) -> DataFrame:
+    """Landing rows with the parsed body (``_v``) and its shape (``_kind``).
+    Persist the result when several outputs read it, so bodies are parsed
+    once."""
+    return _with_parse(landing)
+
+
 def _with_parse(landing: DataFrame) -> DataFrame:
+    if "_v" in landing.columns:
+        return landing
     v = F.try_parse_json(F.col("body"))
     return landing.withColumn("_v", v).withColumn(
         "_kind", F.when(F.col("_v").isNotNull(), json_kind(F.col("body")))
@@ -113,8 +122,10 @@ def page_facts(landing: DataFrame) -> DataFrame:
         .cast("bigint")
         .alias("n_records"),
         F.when(F.col("endpoint") == "cdrs", _more_true()).alias("more"),
+        "body",
     )
-    keep = ["endpoint", "target_date", "queue_id", "status", "reason", "n_records", "more"]
+    facts = facts.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+    keep = ["endpoint", "target_date", "queue_id", "status", "reason", "n_records", "more", "body"]
     return facts.groupBy(*PAGE_KEY).agg(
         *[F.first(c).alias(c) for c in keep],
         F.count(F.lit(1)).alias("copies"),
@@ -145,6 +156,21 @@ def landing_quarantine(landing: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_from_facts(facts: DataFrame) -> DataFrame:
+    """The unusable pages of ``page_facts``, with reason and body."""
+    return facts.where(F.col("reason").isNotNull()).select(
+        "fetch_id",
+        "page_no",
+        "endpoint",
+        "target_date",
+        "queue_id",
+        "status",
+        "reason",
+        "body",
+        F.col("first_fetched_at").alias("fetched_at"),
+    )
+
+
 def cdr_fetch_complete(facts: DataFrame) -> DataFrame:
     """Walk each CDR fetch's pages 1, 2, ...: it stops incomplete at a
     missing or unusable page, complete at a usable page whose ``more`` is not

@@ -93,10 +93,15 @@ class Warehouse:
 
     def write(self, name: str, df: DataFrame) -> None:
         """Replace table ``name`` with ``df`` (a new snapshot of a small
-        table, or the whole of ``raw_cdrs`` partitioned by call date)."""
+        table, or the whole of ``raw_cdrs`` partitioned by call date).
+
+        When the table already lives in the warehouse, ``df`` may read it, so
+        the new contents are staged first; a table written for the first
+        time is written straight from ``df``."""
         schema = ALL_TABLES[name]
         out = conform(df, schema)
-        staged = self._stage(out, name)
+        in_place = name in self._written or try_read_table(self.spark, self.root, name) is not None
+        staged = self._stage(out, name) if in_place else out
         writer = staged.write.mode("overwrite")
         if name == "raw_cdrs":
             staged = staged.withColumn(PARTITION_COLUMN, cdr_day())
