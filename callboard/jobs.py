@@ -552,3 +552,13 @@ def volume_forecast(spark, tables_dir, horizon_days: int = 28) -> DataFrame:
     """Daily volume forecast per queue label for the weeks after the stored
     history (trend plus weekday effect, with a band)."""
     return FC.volume_forecast(_t(spark, tables_dir, "raw_queue_splits"), horizon_days)
+
+
+def queue_stats_weekly_check(spark, tables_dir) -> DataFrame:
+    """Multi-day queue statistics rows against the sum of their one-day rows."""
+    return Q.queue_stats_weekly_check(_t(spark, tables_dir, "raw_queue_stats"))
+
+
+def signoff_backlog(spark, tables_dir) -> DataFrame:
+    """Review or failed days still missing a sign-off."""
+    return V.signoff_backlog(_t(spark, tables_dir, "validation_days"))

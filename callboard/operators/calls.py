@@ -32,20 +32,34 @@ LOGICAL_CALL_COLUMNS = (
 )
 
 
-def monitored(cdrs: DataFrame, numbers: Sequence[str] = DEFAULT_NUMBERS) -> DataFrame:
-    """Calls to the monitored dialled numbers. An ``IN`` list on a plain
-    column, so it reaches the Parquet scan as a pushed filter."""
+def dnis_filter(cdrs: DataFrame, numbers: Sequence[str] = DEFAULT_NUMBERS) -> DataFrame:
+    """Calls to the monitored dialled numbers (exact text). An ``IN`` list on
+    a plain column, so it reaches the Parquet scan as a pushed filter."""
     return cdrs.where(F.col("to_id").isin(list(numbers)))
 
 
+monitored = dnis_filter
+
+
 def abandoned_flag() -> F.Column:
     """Unanswered with zero duration; a NULL duration is not abandoned."""
     return F.coalesce(F.col("answer_time").isNull() & (F.col("duration") == 0), F.lit(False))
 
 
+def call_time_parts(ts: str = "start_time") -> list[F.Column]:
+    """Hour, date, weekday number (Sunday 0) and English weekday name."""
+    return [
+        F.hour(ts).cast("int").alias("call_hour"),
+        F.to_date(ts).alias("call_date"),
+        day_of_week(F.col(ts)).alias("day_of_week"),
+        day_name(F.col(ts)).alias("day_name"),
+    ]
+
+
 def logical_calls(cdrs: DataFrame, numbers: Sequence[str] = DEFAULT_NUMBERS) -> DataFrame:
-    """Monitored calls with the abandonment flag and time parts."""
-    return monitored(cdrs, numbers).select(
+    """Monitored calls with the abandonment flag and time parts; the two
+    ingestion columns are left out."""
+    return dnis_filter(cdrs, numbers).select(
         "cdr_id",
         "to_id",
         "start_time",
@@ -55,10 +69,7 @@ def logical_calls(cdrs: DataFrame, numbers: Sequence[str] = DEFAULT_NUMBERS) ->
         "caller_name",
         "user_extension",
         abandoned_flag().alias("is_abandoned"),
-        F.hour("start_time").cast("int").alias("call_hour"),
-        F.to_date("start_time").alias("call_date"),
-        day_of_week(F.col("start_time")).alias("day_of_week"),
-        day_name(F.col("start_time")).alias("day_name"),
+        *call_time_parts(),
     )
 
 

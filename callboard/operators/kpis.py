@@ -39,40 +39,77 @@ KPI_DAILY_COLUMNS = (
 )
 
 
+def join_queue_volumes(totals: DataFrame, volumes: DataFrame) -> DataFrame:
+    """Attach KPIs 3 to 5 to the call totals, 0 when a date has no queue
+    rows. Dates with queue rows but no calls are dropped (left join)."""
+    j = totals.join(volumes, "call_date", "left")
+    return j.select(
+        *[c for c in j.columns if c not in ("kpi3_english", "kpi4_french", "kpi5_ai")],
+        *[
+            F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+            for c in ("kpi3_english", "kpi4_french", "kpi5_ai")
+        ],
+    )
+
+
+def join_queue_stats(daily: DataFrame, talk: DataFrame) -> DataFrame:
+    """Attach queue-side abandons (0 when unmatched) and talk times."""
+    j = daily.join(talk, "call_date", "left")
+    return j.withColumn(
+        "kpi2_dropped_queue", F.coalesce(F.col("kpi2_dropped_queue"), F.lit(0)).cast("bigint")
+    )
+
+
+def kpi6_pct_dropped() -> F.Column:
+    """KPI 6: CDR abandons as a percentage of monitored calls."""
+    return pct(F.col("kpi2_dropped_cdr"), F.col("kpi1_total_incoming")).alias("kpi6_pct_dropped")
+
+
+def kpi7_queue_share(label_col: str, name: str) -> F.Column:
+    """KPI 7: one label's queue volume as a percentage of monitored calls
+    (the base is calls, so the shares need not add up to 100)."""
+    return pct(F.col(label_col), F.col("kpi1_total_incoming")).alias(name)
+
+
+def kpi8_talk_minutes(seconds_col: str, name: str) -> F.Column:
+    """KPI 8: talk seconds in minutes, 0 when missing."""
+    return rnd(F.coalesce(F.col(seconds_col), F.lit(0)).cast("double") / F.lit(60.0), 2).alias(name)
+
+
+def queue_offered() -> F.Column:
+    return F.col("kpi3_english") + F.col("kpi4_french") + F.col("kpi5_ai")
+
+
+def reconciliation_drift() -> F.Column:
+    """|calls - queue volume| as a percentage of calls."""
+    n = F.col("kpi1_total_incoming")
+    return pct(F.abs(n - queue_offered()), n).alias("reconciliation_drift_pct")
+
+
 def assemble_board(
     totals: DataFrame, volumes: DataFrame, talk: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Join the per-date call totals, queue volumes and queue statistics and
-    derive the shares, talk minutes and drift. Dates without calls are not on
-    the board (the call side drives both left joins). ``keep`` names extra
-    columns of ``totals`` to carry through."""
-    joined = totals.join(volumes, "call_date", "left").join(talk, "call_date", "left")
-    n = F.col("kpi1_total_incoming")
-    en = F.coalesce(F.col("kpi3_english"), F.lit(0)).cast("bigint")
-    fr = F.coalesce(F.col("kpi4_french"), F.lit(0)).cast("bigint")
-    ai = F.coalesce(F.col("kpi5_ai"), F.lit(0)).cast("bigint")
-    offered = en + fr + ai
-
-    def minutes(c: str) -> F.Column:
-        return rnd(F.coalesce(F.col(c), F.lit(0)).cast("double") / F.lit(60.0), 2)
-
+    derive the shares, talk minutes and drift. ``keep`` names extra columns
+    of ``totals`` to carry through."""
+    joined = join_queue_stats(join_queue_volumes(totals, volumes), talk)
     return joined.select(
         "call_date",
-        n.cast("bigint").alias("kpi1_total_incoming"),
+        F.col("kpi1_total_incoming").cast("bigint").alias("kpi1_total_incoming"),
         F.col("kpi2_dropped_cdr").cast("bigint").alias("kpi2_dropped_cdr"),
-        F.coalesce(F.col("kpi2_dropped_queue"), F.lit(0)).cast("bigint").alias("kpi2_dropped_queue"),
-        en.alias("kpi3_english"),
-        fr.alias("kpi4_french"),
-        ai.alias("kpi5_ai"),
-        pct(F.col("kpi2_dropped_cdr"), n).alias("kpi6_pct_dropped"),
-        pct(en, n).alias("kpi7_pct_english"),
-        pct(fr, n).alias("kpi7_pct_french"),
-        pct(ai, n).alias("kpi7_pct_ai"),
-        minutes("kpi8_talk_english_sec").alias("kpi8_avg_min_english"),
-        minutes("kpi8_talk_french_sec").alias("kpi8_avg_min_french"),
-        minutes("kpi8_talk_ai_sec").alias("kpi8_avg_min_ai"),
-        offered.alias("queue_offered_total"),
-        pct(F.abs(n - offered), n).alias("reconciliation_drift_pct"),
+        "kpi2_dropped_queue",
+        "kpi3_english",
+        "kpi4_french",
+        "kpi5_ai",
+        kpi6_pct_dropped(),
+        kpi7_queue_share("kpi3_english", "kpi7_pct_english"),
+        kpi7_queue_share("kpi4_french", "kpi7_pct_french"),
+        kpi7_queue_share("kpi5_ai", "kpi7_pct_ai"),
+        kpi8_talk_minutes("kpi8_talk_english_sec", "kpi8_avg_min_english"),
+        kpi8_talk_minutes("kpi8_talk_french_sec", "kpi8_avg_min_french"),
+        kpi8_talk_minutes("kpi8_talk_ai_sec", "kpi8_avg_min_ai"),
+        queue_offered().cast("bigint").alias("queue_offered_total"),
+        reconciliation_drift(),
         *keep,
     )
 

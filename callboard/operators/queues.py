@@ -140,3 +140,67 @@ def relabel_splits(splits: DataFrame, queue_map: DataFrame) -> DataFrame:
         "period_type",
         "ingested_at",
     )
+
+
+def queue_stats_weekly_check(stats: DataFrame) -> DataFrame:
+    """Each multi-day statistics row against the sum of the same queue's
+    one-day rows over its range: offered, handled and abandoned calls, and
+    how many of its days have a one-day row.
+
+    The range join is written as an equi-join: each multi-day row is
+    exploded into its dates (a handful per row) and joined on queue and
+    date, so no pair of rows is formed beyond those that match."""
+    ranges = stats.where(F.col("date_start") < F.col("date_end")).select(
+        "queue_id",
+        "queue_label",
+        "date_start",
+        "date_end",
+        F.col("calls_offered").alias("weekly_offered"),
+        F.col("calls_handled").alias("weekly_handled"),
+        F.col("abandoned_calls").alias("weekly_abandoned"),
+    )
+    days = ranges.select(
+        "queue_id", "date_start", "date_end",
+        F.explode(F.sequence("date_start", "date_end")).alias("day"),
+    )
+    daily = stats.where(F.col("date_start") == F.col("date_end")).select(
+        "queue_id",
+        F.col("date_start").alias("day"),
+        "calls_offered",
+        "calls_handled",
+        "abandoned_calls",
+    )
+    sums = (
+        days.join(daily, ["queue_id", "day"], "inner")
+        .groupBy("queue_id", "date_start", "date_end")
+        .agg(
+            F.count(F.lit(1)).alias("days_covered"),
+            F.sum("calls_offered").cast("bigint").alias("daily_offered"),
+            F.sum("calls_handled").cast("bigint").alias("daily_handled"),
+            F.sum("abandoned_calls").cast("bigint").alias("daily_abandoned"),
+        )
+    )
+    j = ranges.join(sums, ["queue_id", "date_start", "date_end"], "left")
+    span = (F.datediff("date_end", "date_start") + 1).cast("bigint")
+    covered = F.coalesce(F.col("days_covered"), F.lit(0)).cast("bigint")
+    agree = (
+        F.col("weekly_offered").cast("bigint").eqNullSafe(F.col("daily_offered"))
+        & F.col("weekly_handled").cast("bigint").eqNullSafe(F.col("daily_handled"))
+        & F.col("weekly_abandoned").cast("bigint").eqNullSafe(F.col("daily_abandoned"))
+        & (covered == span)
+    )
+    return j.select(
+        "queue_id",
+        "queue_label",
+        "date_start",
+        "date_end",
+        span.alias("days_in_range"),
+        covered.alias("days_covered"),
+        F.col("weekly_offered").cast("bigint").alias("weekly_offered"),
+        "daily_offered",
+        F.col("weekly_handled").cast("bigint").alias("weekly_handled"),
+        "daily_handled",
+        F.col("weekly_abandoned").cast("bigint").alias("weekly_abandoned"),
+        "daily_abandoned",
+        agree.alias("consistent"),
+    )

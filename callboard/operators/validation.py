@@ -178,3 +178,23 @@ def verdict_summary(verdicts: DataFrame) -> DataFrame:
         F.count_if(~has).alias("no_data_days"),
         rnd(F.avg(F.when(has, F.col("drift_pct"))), 2).alias("mean_drift_pct"),
     )
+
+
+def signoff_backlog(stored: DataFrame) -> DataFrame:
+    """Stored days whose verdict needs review or failed and that still lack
+    the technical or the operations sign-off (or both)."""
+    tech = F.col("tech_signoff_at").isNull()
+    ops = F.col("ops_signoff_at").isNull()
+    return stored.where(
+        F.col("drift_status").isin("review_required", "failed") & (tech | ops)
+    ).select(
+        "call_date",
+        "drift_status",
+        "drift_pct",
+        F.when(tech & ops, F.lit("both")).when(tech, F.lit("tech")).otherwise(F.lit("ops")).alias(
+            "missing"
+        ),
+        "tech_approver",
+        "ops_approver",
+        "final_decision",
+    )

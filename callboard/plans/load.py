@@ -41,7 +41,7 @@ from callboard.session import checkpoint_root
 from callboard.settings import DEFAULT_DRIFT_THRESHOLD, DEFAULT_NUMBERS
 from callboard.sources import landing as L
 from callboard.sources.tables import Warehouse, conform, try_read_table
-from callboard.sources.schemas import RAW_CDRS
+from callboard.sources.schemas import RAW_CDRS, TABLE_KEYS
 
 
 log = logging.getLogger(__name__)
@@ -252,6 +252,14 @@ def run_load(
     counts = inp.counts.checkpoint(eager=True)
     step("counts")
 
+    for name, df in (
+        ("raw_queue_stats", new_stats),
+        ("raw_queue_splits", new_splits),
+        ("validation_days", new_validation),
+        ("trust_state", new_trust),
+    ):
+        check_keys(name, df)
+    step("key checks")
     _write_cdrs(wh, stored_cdrs, cdr_part, changed, null_changes, new_cdrs)
     step("write raw_cdrs")
     report_rejected(spark, wh, inp.rejected)
@@ -271,6 +279,18 @@ def run_load(
     )
 
 
+class KeyViolation(ValueError):
+    """New table contents that repeat a key or leave a key or required
+    value NULL; the load stops before writing."""
+
+
+def check_keys(name: str, df: DataFrame) -> None:
+    required = ("state",) if name == "trust_state" else ()
+    bad = M.key_violations(df, name, TABLE_KEYS[name], required).limit(5).collect()
+    if bad:
+        raise KeyViolation(f"{name} would break its key: {[tuple(r) for r in bad]}")
+
+
 def report_rejected(spark: SparkSession, wh: Warehouse, rejected: Sequence[dt.date]) -> None:
     """Append the dates whose batch was refused (it would break the cdr_id
     key) to the warehouse's report folder."""
