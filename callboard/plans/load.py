@@ -213,8 +213,8 @@ def run_load(
 
     ``source`` gives the stored state to load onto (default: the warehouse
     itself). A source that keeps its own copy of ``raw_cdrs`` days
-    (``save_days``/``saved_day_list``) is told which days are about to
-    change, and those days are rewritten on every run."""
+    (``save_days``) is told which days are about to change, and the days it
+    names in ``rewrite_days()`` are rewritten as well."""
     now = now or dt.datetime.now()
     src = source or wh
     days = sorted(set(dates))
@@ -229,7 +229,7 @@ def run_load(
     if hasattr(src, "save_days"):
         _, changed, null_changes = M.cdr_apply(src.read("raw_cdrs"), inp.batch, inp.accepted)
         src.save_days(list(changed) + ([None] if null_changes else []))
-        extra = src.saved_day_list()
+        extra = src.rewrite_days()
     stored_cdrs = src.read("raw_cdrs")
     cdr_part, changed, null_changes = M.cdr_apply(stored_cdrs, inp.batch, inp.accepted, extra)
     cdr_part = cdr_part.checkpoint(eager=True)

@@ -15,6 +15,7 @@ the calendar and the landing volume rather than by the number of calls.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,9 @@ from callboard.sources.schemas import ALL_TABLES, API_LANDING, STORED_TABLES
 from callboard.sources.tables import Warehouse, read_table, try_read_table
 
 
+log = logging.getLogger(__name__)
+
+
 def stream_files(
     spark: SparkSession,
     path: str,
@@ -352,6 +356,11 @@ class _BaseView:
             {r[0] for r in saved.collect()}, key=lambda d: (d is None, d)
         )
 
+    def rewrite_days(self) -> list[dt.date | None]:
+        """Re-running from the start, every day changed so far is rewritten
+        (a day a re-run no longer changes goes back to its saved rows)."""
+        return self.saved_day_list()
+
     def save_days(self, days: list[dt.date | None]) -> None:
         """Copy the current rows of ``days`` (not saved before) into the base."""
         saved = self.saved_days()
@@ -372,6 +381,26 @@ class _BaseView:
         )
 
 
+class _LiveView:
+    """The current tables, for loading dates later than all loaded so far;
+    days about to change are still saved to the start-of-stream copy."""
+
+    def __init__(self, wh: Warehouse, base: _BaseView):
+        self.wh = wh
+        self.base = base
+
+    def read(self, name: str) -> DataFrame:
+        if name == "api_landing":
+            return self.base.read("api_landing")
+        return self.wh.read(name)
+
+    def save_days(self, days: list[dt.date | None]) -> None:
+        self.base.save_days(days)
+
+    def rewrite_days(self) -> list[dt.date | None]:
+        return []
+
+
 def incremental_ingest(
     spark: SparkSession,
     landing: DataFrame,
@@ -384,42 +413,65 @@ def incremental_ingest(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Run the daily load continuously over landed responses read as a
-    stream. Each trigger appends its rows to the warehouse's landing store
-    and re-runs the load, in date order from the tables as they were when
-    the stream started, over every target date seen so far. Pages of one
-    fetch may arrive in different triggers; completeness is judged on all
-    pages seen. Once everything is consumed the tables and verdicts equal a
-    backfill over all landed dates."""
+    stream. Each trigger appends its rows to the warehouse's landing store.
+
+    * When every date of the trigger is later than all dates loaded so far,
+      only those dates are loaded, onto the current tables: that continues
+      the ascending sequence, so the cost does not grow with history.
+    * Otherwise (a late page for a loaded date, or dates out of order) the
+      load re-runs in date order over every date seen, from the tables as
+      they were when the stream started.
+
+    Pages of one fetch may arrive in different triggers; completeness is
+    judged on all pages seen. Once everything is consumed the tables and
+    verdicts equal a backfill over all landed dates."""
     wh = Warehouse(spark, warehouse, seed=seed)
     base = _BaseView(wh)
     store = f"{warehouse}/_stream/api_landing.parquet"
     rows = landing.where(F.col("endpoint") != "queues")
 
+    verdicts_path = f"{warehouse}/_stream/verdicts"
+
     def load(batch: DataFrame, batch_id: int) -> None:
         base.ensure_small_tables()
         batch.write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
-        seen = read_table(spark, f"{warehouse}/_stream", "api_landing")
-        days = sorted(
-            r[0] for r in seen.where(F.col("target_date").isNotNull())
-            .select("target_date").distinct().collect()
-        )
-        if not days:
+        new_days = _dates_of(spark.read.schema(API_LANDING).parquet(f"{store}/batch={batch_id}"))
+        if not new_days:
             return
-        result = P.run_load(
-            spark,
-            wh,
-            days,
-            numbers,
-            threshold,
-            now,
-            point_in_time=True,
-            source=base,
-        )
-        result.verdicts.write.mode("overwrite").parquet(f"{warehouse}/_stream/verdicts")
+        old = _read_or_none(spark, verdicts_path)
+        done = [] if old is None else sorted(r[0] for r in old.select("call_date").collect())
+        if done and min(new_days) > max(done):
+            log.info("trigger %s: loading %d later dates", batch_id, len(new_days))
+            result = P.run_load(
+                spark, wh, new_days, numbers, threshold, now, point_in_time=True,
+                source=_LiveView(wh, base),
+            )
+            verdicts = old.unionByName(result.verdicts)
+        else:
+            log.info("trigger %s: re-running the load over every date seen", batch_id)
+            seen = read_table(spark, f"{warehouse}/_stream", "api_landing")
+            result = P.run_load(
+                spark, wh, _dates_of(seen), numbers, threshold, now, point_in_time=True,
+                source=base,
+            )
+            verdicts = result.verdicts
+        out = f"{verdicts_path}-v{batch_id}"
+        verdicts.write.mode("overwrite").parquet(out)
+        spark.read.parquet(out).write.mode("overwrite").parquet(verdicts_path)
 
     return _start(rows, load, checkpoint, "append", trigger)
 
 
+def _dates_of(landing: DataFrame) -> list[dt.date]:
+    return sorted(
+        r[0]
+        for r in landing.where(F.col("target_date").isNotNull())
+        .select("target_date")
+        .distinct()
+        .collect()
+    )
+
+
 def incremental_verdicts(spark: SparkSession, warehouse: str) -> DataFrame:
     return spark.read.parquet(f"{warehouse}/_stream/verdicts")
 

@@ -138,3 +138,38 @@ def test_incremental_ingest_equals_backfill_after_restarts(spark, sf01):
     assert _key(S.incremental_verdicts(spark, wh)) == _key(verdicts)
     for name in ("raw_cdrs", "raw_queue_stats", "raw_queue_splits", "validation_days", "trust_state"):
         assert _key(read_table(spark, wh, name)) == _key(read_table(spark, one, name)), name
+
+
+def test_incremental_ingest_in_date_order_takes_the_fast_path(spark, sf01, caplog):
+    import pyarrow.compute as pc
+
+    from callboard.sources.schemas import API_LANDING
+
+    t = pq.read_table(f"{sf01}/api_landing.parquet")
+    aside = tempfile.mkdtemp(prefix="callboard-aside-")
+    watched = tempfile.mkdtemp(prefix="callboard-watched-")
+    cuts = [dt.date(2025, 4, 17), dt.date(2025, 4, 24)]
+    td = t.column("target_date")
+    groups = [
+        pc.or_(pc.less(td, cuts[0]), pc.is_null(td)),
+        pc.and_(pc.greater_equal(td, cuts[0]), pc.less(td, cuts[1])),
+        pc.greater_equal(td, cuts[1]),
+    ]
+    paths = []
+    for i, g in enumerate(groups):
+        p = os.path.join(aside, f"part-{i:03d}.parquet")
+        pq.write_table(t.filter(g), p)
+        paths.append(p)
+    wh, ck = tempfile.mkdtemp(prefix="callboard-inc-"), tempfile.mkdtemp()
+    caplog.set_level("INFO", logger="callboard.streaming.jobs")
+    for upto in (1, 2, 3):
+        _arrive(paths, watched, upto)
+        S.incremental_ingest(
+            spark, S.stream_files(spark, watched, API_LANDING), wh, ck, seed=sf01, now=NOW
+        ).awaitTermination()
+    assert sum("later dates" in m for m in caplog.messages) == 2
+    one = tempfile.mkdtemp(prefix="callboard-bf-")
+    verdicts = jobs.backfill_load(spark, sf01, now=NOW, warehouse=one)
+    assert _key(S.incremental_verdicts(spark, wh)) == _key(verdicts)
+    for name in ("raw_cdrs", "raw_queue_stats", "raw_queue_splits", "validation_days", "trust_state"):
+        assert _key(read_table(spark, wh, name)) == _key(read_table(spark, one, name)), name
