@@ -167,13 +167,22 @@ def _alive_before(rows: DataFrame, off: DataFrame, accepted: Sequence[dt.date])
 def resolve_cdr_dates(stored: DataFrame, batch: DataFrame) -> tuple[list[dt.date], list[dt.date]]:
     """Accepted and rejected batch dates under ascending sequential
     application. Returns two calendar-bounded lists of dates."""
-    dates = sorted(r[0] for r in batch.select("target_date").distinct().collect())
-    bad = {r[0] for r in internal_violations(batch).select("target_date").distinct().collect()}
-    conflicts = conflict_rows(stored, batch).checkpoint(eager=True)
+    per_date = batch.groupBy("target_date").agg(
+        (
+            (F.count_if(F.col("cdr_id").isNull()) > 0)
+            | (F.count("cdr_id") > F.countDistinct("cdr_id"))
+        ).alias("bad")
+    ).collect()
+    dates = sorted(r[0] for r in per_date)
+    bad = {r[0] for r in per_date if r[1]}
+    conflicts = conflict_rows(stored, batch)
     dependent = sorted(r[0] for r in conflicts.select("target_date").distinct().collect())
-    off = off_date_keys(batch).checkpoint(eager=True)
     dep = set(dependent)
     accepted = [d for d in dates if d not in bad and d not in dep]
+    if not [d for d in dependent if d not in bad]:
+        return sorted(accepted), [d for d in dates if d not in set(accepted)]
+    conflicts = conflicts.checkpoint(eager=True)
+    off = off_date_keys(batch).checkpoint(eager=True)
     for d in dependent:
         if d in bad:
             continue

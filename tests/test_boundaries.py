@@ -227,3 +227,36 @@ def test_trust_is_seeded_once_and_never_unblocked(spark):
     empty = spark.createDataFrame([], TRUST_STATE)
     assert M.trust_seed(empty, NOW).first().state == "blocked"
     assert M.trust_block(empty, bad, NOW).count() == 0
+
+
+@pytest.mark.parametrize(
+    "load_first,first_ok,expect_ids,expect_rejected",
+    [
+        (False, True, ["moved", "other"], [D(2025, 1, 3)]),
+        (True, True, ["moved", "z1"], []),
+        (True, False, ["moved", "other"], [D(2025, 1, 2), D(2025, 1, 3)]),
+    ],
+)
+def test_a_moved_call_depends_on_the_earlier_day(spark, load_first, first_ok, expect_ids, expect_rejected):
+    """The stored call "moved" starts on 1/2; the 1/3 batch has it starting
+    on 1/3. Alone, 1/3 would hold "moved" twice. Loading 1/2 first (whose
+    batch no longer has it) removes the old row, so 1/3 then passes; a
+    refused 1/2 leaves the old row and 1/3 is refused too."""
+    d2, d3 = D(2025, 1, 2), D(2025, 1, 3)
+    first_batch = [_cdr("z1", "2025-01-02T09:00:00")]
+    if not first_ok:
+        first_batch = first_batch * 2
+    landing = [_page(2, d3, [_cdr("moved", "2025-01-03T09:00:00")])]
+    if load_first:
+        landing.append(_page(1, d2, first_batch))
+    tables = write_tables(
+        raw_cdrs=[_stored_cdr("moved", T(2025, 1, 2, 9)), _stored_cdr("other", T(2025, 1, 2, 10))],
+        queue_config=QUEUES,
+        api_landing=landing,
+    )
+    wh = tempfile.mkdtemp(prefix="callboard-wh-")
+    jobs.backfill_load(spark, tables, now=NOW, warehouse=wh).collect()
+    rows = read_table(spark, wh, "raw_cdrs").collect()
+    assert sorted(r.cdr_id for r in rows) == expect_ids
+    report = spark.read.parquet(f"{wh}/_reports/rejected_cdr_dates").collect()
+    assert sorted(r.target_date for r in report) == expect_rejected
