@@ -394,7 +394,9 @@ def cdr_replace_day(spark, tables_dir, dates=None, now=None, warehouse=None) ->
     wh = _warehouse(spark, tables_dir, warehouse)
     inp = _prepared(spark, tables_dir, dates, now)
     stored = wh.read("raw_cdrs")
-    part, changed, null_changes = M.cdr_apply(stored, inp.batch, inp.accepted)
+    part, changed, null_changes = M.cdr_apply(
+        stored, inp.batch, inp.accepted, read_days=wh.read_cdr_days
+    )
     whole = M.cdr_whole(stored, part, changed, null_changes)
     P._write_cdrs(wh, stored, part, changed, null_changes, whole)
     P.report_rejected(spark, wh, inp.rejected)

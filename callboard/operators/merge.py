@@ -214,13 +214,15 @@ def cdr_apply(
     batch: DataFrame,
     accepted: Sequence[dt.date],
     extra_days: Sequence[dt.date | None] = (),
+    read_days=None,
 ) -> tuple[DataFrame, list[dt.date], bool]:
     """New contents of the day partitions the accepted dates change, plus
     any ``extra_days`` to rewrite (``None`` is the NULL-start partition).
 
     Returns the rows of those partitions, the changed start dates, and
-    whether the NULL-start partition changes. Stored rows outside the
-    changed partitions are untouched and not read beyond the date filter."""
+    whether the NULL-start partition changes. ``read_days(days, with_null)``,
+    when given, reads only the stored rows of the changed days (a partition
+    filter); otherwise ``stored`` is filtered on the start date."""
     acc_batch = batch.where(_in_dates(F.col("target_date"), accepted))
     changed = sorted(
         {r[0] for r in acc_batch.select("start_date").distinct().collect() if r[0] is not None}
@@ -233,7 +235,8 @@ def cdr_apply(
     in_changed = _in_dates(F.to_date("start_time"), changed)
     if null_changes:
         in_changed = in_changed | F.col("start_time").isNull()
-    old = with_start_date(stored.where(in_changed)).withColumn("origin", F.lit(STORED))
+    changed_rows = read_days(changed, null_changes) if read_days else stored.where(in_changed)
+    old = with_start_date(changed_rows).withColumn("origin", F.lit(STORED))
     new = acc_batch.select(*CDR_COLUMNS, "start_date", F.col("target_date").alias("origin"))
     rows = old.select(*CDR_COLUMNS, "start_date", "origin").unionByName(new)
     gone = _removed_later(rows.select("cdr_id", "start_date", "origin"), acc_batch, accepted)

@@ -227,23 +227,30 @@ def run_load(
 
     extra: list = []
     if hasattr(src, "save_days"):
-        _, changed, null_changes = M.cdr_apply(src.read("raw_cdrs"), inp.batch, inp.accepted)
+        _, changed, null_changes = M.cdr_apply(
+            src.read("raw_cdrs"), inp.batch, inp.accepted, read_days=src.read_cdr_days
+        )
         src.save_days(list(changed) + ([None] if null_changes else []))
         extra = src.rewrite_days()
     stored_cdrs = src.read("raw_cdrs")
-    cdr_part, changed, null_changes = M.cdr_apply(stored_cdrs, inp.batch, inp.accepted, extra)
+    read_days = src.read_cdr_days
+    cdr_part, changed, null_changes = M.cdr_apply(
+        stored_cdrs, inp.batch, inp.accepted, extra, read_days=read_days
+    )
     cdr_part = cdr_part.checkpoint(eager=True)
     new_cdrs = M.cdr_whole(stored_cdrs, cdr_part, changed, null_changes)
+    judged_days = [d for d in days if d not in set(changed)]
+    board_cdrs = read_days(judged_days).unionByName(cdr_part)
     new_stats = M.queue_stats_replace(src.read("raw_queue_stats"), conform_stats(inp.stats_rows))
     writes = M.split_writes(inp.split_rows)
     new_splits = M.queue_splits_upsert(src.read("raw_queue_splits"), writes)
 
     date_df = V.date_frame(spark, days)
     if point_in_time:
-        cdr_view = M.cdr_rows_at_load(stored_cdrs, inp.batch, inp.accepted)
+        cdr_view = M.cdr_rows_at_load(read_days(days), inp.batch, inp.accepted)
         split_view = M.splits_at_load(src.read("raw_queue_splits"), writes)
     else:
-        cdr_view, split_view = new_cdrs, new_splits
+        cdr_view, split_view = board_cdrs, new_splits
     board = K.kpi_for_date(cdr_view, split_view, new_stats, days, numbers)
     verdicts = V.validate_days(date_df, board, threshold).checkpoint(eager=True)
     step("verdicts")

@@ -41,6 +41,39 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_cdr_days(
+    spark: SparkSession, root: str, days, with_null: bool = False
+) -> DataFrame:
+    """Stored calls starting on ``days`` (and with no start time when
+    ``with_null``). On a table partitioned by ``call_date`` the filter is a
+    partition filter, so only those day folders are read; on a single file
+    a start-time range reaches the scan first."""
+    import datetime as dt
+
+    schema = ALL_TABLES["raw_cdrs"]
+    df = spark.read.schema(schema).parquet(table_path(root, "raw_cdrs"))
+    lits = [F.lit(d) for d in sorted({d for d in days if d is not None})]
+    if PARTITION_COLUMN in df.columns:
+        cond = F.col(PARTITION_COLUMN).isin(lits) if lits else F.lit(False)
+        if with_null:
+            cond = cond | F.col(PARTITION_COLUMN).isNull()
+    else:
+        day = F.to_date("start_time")
+        cond = day.isin(lits) if lits else F.lit(False)
+        if lits:
+            ds = sorted({d for d in days if d is not None})
+            lo = F.lit(dt.datetime.combine(ds[0], dt.time())).cast("timestamp_ntz")
+            hi = F.lit(dt.datetime.combine(ds[-1] + dt.timedelta(days=1), dt.time())).cast(
+                "timestamp_ntz"
+            )
+            cond = ((F.col("start_time") >= lo) & (F.col("start_time") < hi)) & cond
+        if with_null:
+            cond = cond | F.col("start_time").isNull()
+    return df.where(cond).select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    )
+
+
 def try_read_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     try:
         df = read_table(spark, root, name)
@@ -78,6 +111,14 @@ class Warehouse:
             return df
         return read_table(self.spark, self.seed, name)
 
+    def read_cdr_days(self, days, with_null: bool = False) -> DataFrame:
+        """Stored calls of the given start days, reading only those days."""
+        if "raw_cdrs" in self._written or self.seed is None:
+            return read_cdr_days(self.spark, self.root, days, with_null)
+        if try_read_table(self.spark, self.root, "raw_cdrs") is not None:
+            return read_cdr_days(self.spark, self.root, days, with_null)
+        return read_cdr_days(self.spark, self.seed, days, with_null)
+
     def exists(self, name: str) -> bool:
         if try_read_table(self.spark, self.root, name) is not None:
             return True

@@ -350,6 +350,26 @@ class _BaseView:
         base = try_read_table(self.spark, self.root, "raw_cdrs")
         return live if base is None else live.unionByName(base)
 
+    def read_cdr_days(self, days, with_null: bool = False) -> DataFrame:
+        """Start-of-stream calls of the given days: saved days from the
+        copy, other days from the current table (they never changed)."""
+        saved = self.saved_day_list()
+        want = [d for d in days if d is not None]
+        live_days = [d for d in want if d not in saved]
+        base_days = [d for d in want if d in saved]
+        live_null = with_null and None not in saved
+        base_null = with_null and None in saved
+        live = self.wh.read_cdr_days(live_days, live_null)
+        if try_read_table(self.spark, self.root, "raw_cdrs") is None:
+            return live
+        base = read_table(self.spark, self.root, "raw_cdrs")
+        day = F.to_date("start_time")
+        lits = [F.lit(d) for d in base_days]
+        cond = day.isin(lits) if lits else F.lit(False)
+        if base_null:
+            cond = cond | F.col("start_time").isNull()
+        return live.unionByName(base.where(cond))
+
     def saved_day_list(self) -> list[dt.date | None]:
         saved = self.saved_days()
         return [] if saved is None else sorted(
@@ -397,6 +417,9 @@ class _LiveView:
     def save_days(self, days: list[dt.date | None]) -> None:
         self.base.save_days(days)
 
+    def read_cdr_days(self, days, with_null: bool = False) -> DataFrame:
+        return self.wh.read_cdr_days(days, with_null)
+
     def rewrite_days(self) -> list[dt.date | None]:
         return []
 
