@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import os
 import tempfile
 
 import pyarrow.parquet as pq
@@ -91,8 +92,10 @@ def test_reload_rewrites_only_changed_days(spark, sf01):
     day = F.to_date("start_time") == "2025-02-03"
     before = sorted(read_table(spark, wh, "raw_cdrs").where(day).collect())
     assert before
+    files = {p: os.path.getmtime(p) for p in glob.glob(f"{wh}/raw_cdrs.parquet/call_date=2025-02-03/*")}
     jobs.cdr_replace_day(spark, sf01, dates=[dt.date(2025, 4, 12)], now=NOW, warehouse=wh).collect()
     day_files = glob.glob(f"{wh}/raw_cdrs.parquet/call_date=2025-02-03/*.parquet")
     assert day_files
     after = sorted(read_table(spark, wh, "raw_cdrs").where(day).collect())
     assert before == after
+    assert {p: os.path.getmtime(p) for p in glob.glob(f"{wh}/raw_cdrs.parquet/call_date=2025-02-03/*")} == files
