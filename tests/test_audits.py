@@ -204,3 +204,42 @@ def test_tables_init_creates_only_missing(spark, sf01):
     assert read_table(spark, wh, "raw_cdrs").count() == 0
     jobs.tables_init(spark, sf01, warehouse=wh, now=NOW + dt.timedelta(days=1)).collect()
     assert [(r.id, r.updated_at) for r in read_table(spark, wh, "trust_state").collect()] == [(1, NOW)]
+
+
+def test_ingest_counts(spark, tables):
+    rows = B.landing_rows(tables)
+    elig = _eligible(rows)
+    done = B.fetch_complete(rows)
+    queues = pq.read_table(f"{tables}/queue_config.parquet").to_pylist()
+    routed = [q["queue_id"] for q in queues if q["queue_label"] in ("english", "french", "ai")]
+    days = sorted({r["target_date"] for r in rows if r["target_date"] is not None})
+    stored = pq.read_table(f"{tables}/raw_cdrs.parquet").to_pylist()
+    exp = {}
+    for d in days:
+        fid = B.chosen_cdr_fetch(rows, d)
+        received = done[fid][3] if fid is not None else 0
+        batch = B.cdr_batch(rows, d)
+        stored, applied = B.apply_cdr_day(stored, batch, d)
+        refused = bool(batch) and not applied
+        exp[(d, "cdrs", None)] = (received, 0 if refused else received)
+        for q in routed:
+            for ep in ("stats", "splits"):
+                good = [f for f, e in elig.items() if e[0] == ep and e[1] == d and e[2] == q and e[3]]
+                if not good:
+                    exp[(d, ep, q)] = (0, 0)
+                    continue
+                if ep == "stats":
+                    exp[(d, ep, q)] = (1, 1)
+                    continue
+                page = next(r for r in B.distinct_pages(rows) if r["fetch_id"] == max(good))
+                lst = B.plain_list(B.parse(page["body"]))
+                objs = [e for e in lst if isinstance(e, dict)] if isinstance(lst, list) else []
+                ivals = set()
+                for e in objs:
+                    v = B.first(e, ("interval", "timestamp"), d.isoformat() + "T00:00:00")
+                    if v is not None:
+                        ivals.add(B.wallclock(B.json_text(v)))
+                exp[(d, ep, q)] = (len(objs), len(ivals))
+    got = {(r.target_date, r.endpoint, r.queue_id): (r.received, r.loaded)
+           for r in jobs.ingest_counts(spark, tables, now=NOW).collect()}
+    assert got == exp
