@@ -403,17 +403,28 @@ def cdr_replace_day(spark, tables_dir, dates=None, now=None, warehouse=None) ->
     return wh.read("raw_cdrs")
 
 
+def _queue_rows(spark, tables_dir, dates, now):
+    days = _all_landing_dates(spark, tables_dir, dates)
+    return P.queue_inputs(
+        spark, _landing(spark, tables_dir), _t(spark, tables_dir, "queue_config"), days,
+        now or dt.datetime.now(),
+    )
+
+
 def queue_stats_replace(spark, tables_dir, dates=None, now=None, warehouse=None) -> DataFrame:
+    """Replace each reloaded queue's statistics of the day with its latest
+    usable landed report (weekly rows starting that day go too)."""
     wh = _warehouse(spark, tables_dir, warehouse)
-    inp = _prepared(spark, tables_dir, dates, now)
-    wh.write("raw_queue_stats", M.queue_stats_replace(wh.read("raw_queue_stats"), inp.stats_rows))
+    stats_rows, _ = _queue_rows(spark, tables_dir, dates, now)
+    wh.write("raw_queue_stats", M.queue_stats_replace(wh.read("raw_queue_stats"), stats_rows))
     return wh.read("raw_queue_stats")
 
 
 def queue_splits_upsert(spark, tables_dir, dates=None, now=None, warehouse=None) -> DataFrame:
+    """Upsert day-grain volumes from the latest usable split reports."""
     wh = _warehouse(spark, tables_dir, warehouse)
-    inp = _prepared(spark, tables_dir, dates, now)
-    new = M.queue_splits_upsert(wh.read("raw_queue_splits"), M.split_writes(inp.split_rows))
+    _, split_rows = _queue_rows(spark, tables_dir, dates, now)
+    new = M.queue_splits_upsert(wh.read("raw_queue_splits"), M.split_writes(split_rows))
     wh.write("raw_queue_splits", new)
     return wh.read("raw_queue_splits")
 

@@ -15,32 +15,12 @@ from pyspark.sql import functions as F
 from callboard.functions import day_name, day_of_week, rnd
 from callboard.settings import BUSINESS_END, BUSINESS_START, DEFAULT_NUMBERS
 
-LOGICAL_CALL_COLUMNS = (
-    "cdr_id",
-    "to_id",
-    "start_time",
-    "answer_time",
-    "end_time",
-    "duration",
-    "caller_name",
-    "user_extension",
-    "is_abandoned",
-    "call_hour",
-    "call_date",
-    "day_of_week",
-    "day_name",
-)
-
-
 def dnis_filter(cdrs: DataFrame, numbers: Sequence[str] = DEFAULT_NUMBERS) -> DataFrame:
     """Calls to the monitored dialled numbers (exact text). An ``IN`` list on
     a plain column, so it reaches the Parquet scan as a pushed filter."""
     return cdrs.where(F.col("to_id").isin(list(numbers)))
 
 
-monitored = dnis_filter
-
-
 def abandoned_flag() -> F.Column:
     """Unanswered with zero duration; a NULL duration is not abandoned."""
     return F.coalesce(F.col("answer_time").isNull() & (F.col("duration") == 0), F.lit(False))

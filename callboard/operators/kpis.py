@@ -19,26 +19,6 @@ from callboard.operators import calls as C
 from callboard.operators import queues as Q
 from callboard.settings import DEFAULT_NUMBERS
 
-KPI_DAILY_COLUMNS = (
-    "call_date",
-    "kpi1_total_incoming",
-    "kpi2_dropped_cdr",
-    "kpi2_dropped_queue",
-    "kpi3_english",
-    "kpi4_french",
-    "kpi5_ai",
-    "kpi6_pct_dropped",
-    "kpi7_pct_english",
-    "kpi7_pct_french",
-    "kpi7_pct_ai",
-    "kpi8_avg_min_english",
-    "kpi8_avg_min_french",
-    "kpi8_avg_min_ai",
-    "queue_offered_total",
-    "reconciliation_drift_pct",
-)
-
-
 def join_queue_volumes(totals: DataFrame, volumes: DataFrame) -> DataFrame:
     """Attach KPIs 3 to 5 to the call totals, 0 when a date has no queue
     rows. Dates with queue rows but no calls are dropped (left join)."""

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from callboard.functions import day_name, day_of_week, rnd
 
-LABELS = ("english", "french", "ai")
-
-
 def day_splits(splits: DataFrame) -> DataFrame:
     return splits.where(F.col("period_type") == "day")
 

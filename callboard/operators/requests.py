@@ -17,8 +17,6 @@ from pyspark.sql import types as T
 from callboard.operators.normalize import batch_id
 from callboard.settings import BUSINESS_END, BUSINESS_START, ROUTED_LABELS
 
-PLAN_COLUMNS = ("target_date", "endpoint", "queue_id", "window_start", "window_end", "batch_id")
-
 
 def routed_queues(queue_config: DataFrame, labels: Sequence[str] = ROUTED_LABELS) -> DataFrame:
     return queue_config.where(F.col("queue_label").isin(list(labels))).select(

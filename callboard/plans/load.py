@@ -103,6 +103,50 @@ def cdr_batches(landing: DataFrame, facts: DataFrame, now: dt.datetime) -> tuple
     return batch, fetches
 
 
+def parsed_landing(landing: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+    """Landing rows of ``dates`` with their bodies parsed, kept for the
+    several outputs that read them so each body is parsed once."""
+    return L.parsed(landing_for(landing, dates)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def prepare_queues(
+    spark: SparkSession,
+    lnd: DataFrame,
+    facts: DataFrame,
+    queue_config: DataFrame,
+    dates: Sequence[dt.date],
+    now: dt.datetime,
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Request plan, fetch choice, and the normalised statistics and split
+    rows of the chosen fetches."""
+    plan = R.ingest_plan(spark, dates, queue_config)
+    requests = R.skip_failed_fetches(plan, L.fetch_choice(facts))
+    chosen = requests.where(~F.col("skipped")).select("fetch_id")
+    stats_rows = N.queue_stats_normalize(
+        L.stats_records(lnd).join(chosen, "fetch_id", "left_semi"), queue_config, now
+    ).checkpoint(eager=True)
+    split_recs = L.plain_list_records(lnd, "splits").join(chosen, "fetch_id", "left_semi")
+    split_rows = N.queue_splits_normalize(split_recs, queue_config, now).checkpoint(eager=True)
+    return plan, requests, stats_rows, split_rows
+
+
+def queue_inputs(
+    spark: SparkSession,
+    landing: DataFrame,
+    queue_config: DataFrame,
+    dates: Sequence[dt.date],
+    now: dt.datetime,
+) -> tuple[DataFrame, DataFrame]:
+    """Only the queue-report side of a load: statistics and split rows."""
+    checkpoint_root(spark)
+    days = sorted(set(dates))
+    lnd = parsed_landing(landing.where(F.col("endpoint").isin("stats", "splits")), days)
+    facts = L.page_facts(lnd).checkpoint(eager=True)
+    _, _, stats_rows, split_rows = prepare_queues(spark, lnd, facts, queue_config, days, now)
+    lnd.unpersist()
+    return stats_rows, split_rows
+
+
 def prepare(
     spark: SparkSession,
     landing: DataFrame,
@@ -114,7 +158,7 @@ def prepare(
     checkpoint_root(spark)
     step = _Steps()
     days = sorted(set(dates))
-    lnd = L.parsed(landing_for(landing, days)).persist(StorageLevel.MEMORY_AND_DISK)
+    lnd = parsed_landing(landing, days)
     facts = L.page_facts(lnd).checkpoint(eager=True)
     step("page facts")
     batch, fetches = cdr_batches(lnd, facts, now)
@@ -122,17 +166,7 @@ def prepare(
     step("call batches")
     accepted, rejected = M.resolve_cdr_dates(stored_cdrs, batch)
     step("key decisions")
-
-    plan = R.ingest_plan(spark, days, queue_config)
-    requests = R.skip_failed_fetches(plan, L.fetch_choice(facts))
-    chosen = requests.where(~F.col("skipped")).select("fetch_id")
-    stats_rows = N.queue_stats_normalize(
-        L.stats_records(lnd).join(chosen, "fetch_id", "left_semi"), queue_config, now
-    )
-    split_recs = L.plain_list_records(lnd, "splits").join(chosen, "fetch_id", "left_semi")
-    split_rows = N.queue_splits_normalize(split_recs, queue_config, now)
-    stats_rows = stats_rows.checkpoint(eager=True)
-    split_rows = split_rows.checkpoint(eager=True)
+    plan, requests, stats_rows, split_rows = prepare_queues(spark, lnd, facts, queue_config, days, now)
     lnd.unpersist()
     step("queue reports")
     counts = ingest_counts(plan, requests, fetches, batch, split_rows, rejected)

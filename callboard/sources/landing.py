@@ -212,17 +212,6 @@ def chosen_cdr_fetch(fetches: DataFrame) -> DataFrame:
     )
 
 
-def usable_fetches(facts: DataFrame, endpoint: str) -> DataFrame:
-    """Fetches of a single-page endpoint whose pages are all usable."""
-    return (
-        facts.where(F.col("endpoint") == endpoint)
-        .groupBy("fetch_id", "target_date", "queue_id")
-        .agg(F.count_if(F.col("reason").isNotNull()).alias("_bad"))
-        .where(F.col("_bad") == 0)
-        .drop("_bad")
-    )
-
-
 def _records_of(pages: DataFrame, list_col: F.Column) -> DataFrame:
     arr = F.try_variant_get(list_col, "$", "array<variant>")
     return pages.select("*", F.posexplode(arr).alias("pos", "record_v")).withColumn(

@@ -115,13 +115,3 @@ TABLE_KEYS: dict[str, tuple[str, ...]] = {
 }
 
 ALL_TABLES: dict[str, T.StructType] = {**STORED_TABLES, "api_landing": API_LANDING}
-
-VERDICT_COLUMNS = (
-    "call_date",
-    "has_data",
-    "invariant_pass",
-    "drift_pct",
-    "drift_status",
-    "evidence",
-    "final_decision",
-)

@@ -119,11 +119,6 @@ class Warehouse:
             return read_cdr_days(self.spark, self.root, days, with_null)
         return read_cdr_days(self.spark, self.seed, days, with_null)
 
-    def exists(self, name: str) -> bool:
-        if try_read_table(self.spark, self.root, name) is not None:
-            return True
-        return self.seed is not None and try_read_table(self.spark, self.seed, name) is not None
-
     def _stage(self, df: DataFrame, name: str) -> DataFrame:
         """Materialise ``df`` in a new folder of the warehouse, so that the
         final write never reads the files it replaces and a lost executor
