@@ -108,7 +108,7 @@ def conflict_rows(stored: DataFrame, batch: DataFrame, stored_only: bool = False
             )
         )
     per_date = batch.where(F.col("cdr_id").isNotNull()).select("target_date", "cdr_id").distinct()
-    pairs = per_date.join(cand, "cdr_id").where(F.col("origin") < F.col("target_date"))
+    pairs = per_date.join(cand.distinct(), "cdr_id").where(F.col("origin") < F.col("target_date"))
     removed_by_own_date = F.coalesce(F.col("start_date") == F.col("target_date"), F.lit(False))
     off = off_date_keys(batch).withColumnRenamed("by_date", "target_date")
     return pairs.where(~removed_by_own_date).join(

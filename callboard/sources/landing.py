@@ -23,7 +23,7 @@ Envelope rules, per endpoint:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callboard.functions import first_present, is_2xx, json_kind, variant_is_array, variant_is_object
@@ -175,31 +175,53 @@ def cdr_fetch_complete(facts: DataFrame) -> DataFrame:
     """Walk each CDR fetch's pages 1, 2, ...: it stops incomplete at a
     missing or unusable page, complete at a usable page whose ``more`` is not
     JSON true. ``records`` counts list elements up to the end page of a
-    complete fetch."""
-    pages = facts.where((F.col("endpoint") == "cdrs") & (F.col("page_no") >= 1))
-    w = Window.partitionBy("fetch_id").orderBy("page_no")
+    complete fetch.
+
+    The walk is written as joins on ``(fetch_id, page_no)`` and partial
+    aggregates, not as a window over a fetch, so a fetch with a very large
+    number of pages is spread over many tasks like any other data."""
+    pages = facts.where((F.col("endpoint") == "cdrs") & (F.col("page_no") >= 1)).select(
+        "fetch_id", "page_no", "target_date", "reason", "more", "n_records"
+    )
     good = F.col("reason").isNull()
     stop_good = good & ~F.col("more")
-    walked = pages.withColumn("_rn", F.row_number().over(w)).withColumn(
-        "_cum", F.sum("n_records").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    following = pages.select(
+        "fetch_id", (F.col("page_no") - 1).alias("page_no"), F.lit(True).alias("_has_next")
     )
-    per = walked.groupBy("fetch_id").agg(
+    gaps = (
+        pages.join(following, ["fetch_id", "page_no"], "left")
+        .where(F.col("_has_next").isNull())
+        .groupBy("fetch_id")
+        .agg(F.min(F.col("page_no") + 1).alias("_gap"))
+    )
+    per = pages.groupBy("fetch_id").agg(
         F.first("target_date", ignorenulls=True).alias("target_date"),
-        F.min(F.when(F.col("page_no") != F.col("_rn"), F.col("_rn"))).alias("_gap"),
-        F.count(F.lit(1)).alias("_n"),
+        F.min("page_no").alias("_first"),
         F.min(F.when(~good, F.col("page_no"))).alias("_bad"),
         F.min(F.when(stop_good, F.col("page_no"))).alias("_done"),
-        F.min_by("_cum", F.when(stop_good, F.col("page_no"))).alias("_done_records"),
-    )
-    missing = F.coalesce(F.col("_gap"), F.col("_n") + 1)
+    ).join(gaps, "fetch_id", "left")
+    missing = F.when(F.col("_first") > 1, F.lit(1)).otherwise(F.col("_gap"))
     end = F.least(missing, F.coalesce(F.col("_bad"), missing), F.coalesce(F.col("_done"), missing))
-    complete = F.coalesce(F.col("_done") == end, F.lit(False))
-    return per.select(
+    walked = per.select(
         "fetch_id",
         "target_date",
         end.cast("int").alias("end_page"),
-        complete.alias("complete"),
-        F.when(complete, F.col("_done_records")).cast("bigint").alias("records"),
+        F.coalesce(F.col("_done") == end, F.lit(False)).alias("complete"),
+    )
+    upto = (
+        pages.join(walked.where("complete").select("fetch_id", "end_page"), "fetch_id")
+        .where(F.col("page_no") <= F.col("end_page"))
+        .groupBy("fetch_id")
+        .agg(F.sum("n_records").cast("bigint").alias("records"))
+    )
+    return walked.join(upto, "fetch_id", "left").select(
+        "fetch_id",
+        "target_date",
+        "end_page",
+        "complete",
+        F.when(F.col("complete"), F.coalesce(F.col("records"), F.lit(0).cast("bigint"))).alias(
+            "records"
+        ),
     )
 
 
