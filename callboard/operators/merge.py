@@ -224,14 +224,13 @@ def cdr_apply(
     when given, reads only the stored rows of the changed days (a partition
     filter); otherwise ``stored`` is filtered on the start date."""
     acc_batch = batch.where(_in_dates(F.col("target_date"), accepted))
+    starts = {r[0] for r in acc_batch.select("start_date").distinct().collect()}
     changed = sorted(
-        {r[0] for r in acc_batch.select("start_date").distinct().collect() if r[0] is not None}
+        {d for d in starts if d is not None}
         | set(accepted)
         | {d for d in extra_days if d is not None}
     )
-    null_changes = None in set(extra_days) or (
-        acc_batch.where(F.col("start_date").isNull()).limit(1).count() > 0
-    )
+    null_changes = None in set(extra_days) or None in starts
     in_changed = _in_dates(F.to_date("start_time"), changed)
     if null_changes:
         in_changed = in_changed | F.col("start_time").isNull()

@@ -290,21 +290,23 @@ def run_load(
     step("verdicts")
     new_validation = M.validation_upsert(src.read("validation_days"), verdicts)
     new_trust = M.trust_block(src.read("trust_state"), verdicts, now)
-    counts = inp.counts.checkpoint(eager=True)
+    counts_path = f"{wh.root}/_reports/ingest_counts/run-{uuid.uuid4().hex}"
+    inp.counts.write.mode("errorifexists").parquet(counts_path)
+    counts = spark.read.parquet(counts_path)
     step("counts")
 
-    for name, df in (
-        ("raw_queue_stats", new_stats),
-        ("raw_queue_splits", new_splits),
-        ("validation_days", new_validation),
-        ("trust_state", new_trust),
-    ):
-        check_keys(name, df)
+    check_keys(
+        {
+            "raw_queue_stats": new_stats,
+            "raw_queue_splits": new_splits,
+            "validation_days": new_validation,
+            "trust_state": new_trust,
+        }
+    )
     step("key checks")
     _write_cdrs(wh, stored_cdrs, cdr_part, changed, null_changes, new_cdrs)
     step("write raw_cdrs")
     report_rejected(spark, wh, inp.rejected)
-    counts.write.mode("append").parquet(f"{wh.root}/_reports/ingest_counts")
     wh.write("raw_queue_stats", new_stats)
     wh.write("raw_queue_splits", new_splits)
     wh.write("validation_days", new_validation)
@@ -325,11 +327,16 @@ class KeyViolation(ValueError):
     value NULL; the load stops before writing."""
 
 
-def check_keys(name: str, df: DataFrame) -> None:
-    required = ("state",) if name == "trust_state" else ()
-    bad = M.key_violations(df, name, TABLE_KEYS[name], required).limit(5).collect()
+def check_keys(tables: dict[str, DataFrame]) -> None:
+    """Raise when any of the new table contents breaks its key (one job)."""
+    found = None
+    for name, df in tables.items():
+        required = ("state",) if name == "trust_state" else ()
+        v = M.key_violations(df, name, TABLE_KEYS[name], required)
+        found = v if found is None else found.unionByName(v)
+    bad = found.limit(5).collect() if found is not None else []
     if bad:
-        raise KeyViolation(f"{name} would break its key: {[tuple(r) for r in bad]}")
+        raise KeyViolation(f"new contents would break a key: {[tuple(r) for r in bad]}")
 
 
 def report_rejected(spark: SparkSession, wh: Warehouse, rejected: Sequence[dt.date]) -> None:
