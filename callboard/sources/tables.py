@@ -29,6 +29,19 @@ PARTITION_COLUMN = "call_date"
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run wrote itself (a staging copy or a
+    snapshot already copied to its final place), through the Hadoop file
+    system of the session. Never called on a path given by a caller."""
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except AttributeError:
+        return
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(conf).delete(p, True)
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -102,6 +115,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.seed = seed.rstrip("/") if seed and seed.rstrip("/") != self.root else None
         self._written: set[str] = set()
+        self._staged: list[str] = []
 
     def read(self, name: str) -> DataFrame:
         if name in self._written or self.seed is None:
@@ -122,11 +136,17 @@ class Warehouse:
     def _stage(self, df: DataFrame, name: str) -> DataFrame:
         """Materialise ``df`` in a new folder of the warehouse, so that the
         final write never reads the files it replaces and a lost executor
-        recomputes from the staged copy rather than from the whole lineage."""
+        recomputes from the staged copy rather than from the whole lineage.
+        The folder is removed once the final write is done."""
         staged = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(staged)
+        self._staged.append(staged)
         return self.spark.read.schema(df.schema).parquet(staged)
 
+    def _drop_staged(self) -> None:
+        while self._staged:
+            remove_own(self.spark, self._staged.pop())
+
     def write(self, name: str, df: DataFrame) -> None:
         """Replace table ``name`` with ``df`` (a new snapshot of a small
         table, or the whole of ``raw_cdrs`` partitioned by call date).
@@ -149,6 +169,7 @@ class Warehouse:
             )
         writer.parquet(table_path(self.root, name))
         self._written.add(name)
+        self._drop_staged()
 
     def write_cdr_days(self, changed_rows: DataFrame) -> None:
         """Overwrite only the ``raw_cdrs`` day partitions present in
@@ -172,3 +193,4 @@ class Warehouse:
             .parquet(table_path(self.root, "raw_cdrs"))
         )
         self._written.add("raw_cdrs")
+        self._drop_staged()

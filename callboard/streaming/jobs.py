@@ -30,7 +30,7 @@ from callboard.plans import load as P
 from callboard.settings import DEFAULT_DRIFT_THRESHOLD, DEFAULT_NUMBERS
 from callboard.sources import landing as L
 from callboard.sources.schemas import ALL_TABLES, API_LANDING, STORED_TABLES
-from callboard.sources.tables import Warehouse, read_table, try_read_table
+from callboard.sources.tables import Warehouse, read_table, remove_own, try_read_table
 
 
 log = logging.getLogger(__name__)
@@ -290,6 +290,8 @@ def landing_health_stream(
         out = f"{summary_path}/v={batch_id}"
         fresh.write.mode("overwrite").parquet(out)
         spark.read.parquet(out).write.mode("overwrite").parquet(f"{summary_path}/current")
+        for own in (out, snap, changed_path):
+            remove_own(spark, own)
 
     return _start(pages, write, checkpoint, "update", trigger)
 
@@ -481,6 +483,7 @@ def incremental_ingest(
         out = f"{verdicts_path}-v{batch_id}"
         verdicts.write.mode("overwrite").parquet(out)
         spark.read.parquet(out).write.mode("overwrite").parquet(verdicts_path)
+        remove_own(spark, out)
 
     return _start(rows, load, checkpoint, "append", trigger)
 
