@@ -44,3 +44,10 @@ def test_no_python_evaluation(spark, sf01, name):
     p = plan(getattr(jobs, name)(spark, sf01))
     for node in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in p, (name, node)
+
+
+def test_date_restriction_reaches_all_three_scans(spark, sf01):
+    p = plan(jobs.kpi_for_date(spark, sf01))
+    assert "GreaterThanOrEqual(start_time," in p
+    assert "GreaterThanOrEqual(interval_ts," in p
+    assert "In(date_start," in p
