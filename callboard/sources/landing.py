@@ -95,6 +95,12 @@ def _reason() -> F.Column:
     )
 
 
+def page_reason() -> F.Column:
+    """Why a parsed landed page cannot be used (``http_status``,
+    ``unparseable``, ``bad_shape``), or NULL when it can."""
+    return _reason()
+
+
 def _more_true() -> F.Column:
     more = F.try_variant_get(F.col("_v"), "$.more", "variant")
     return F.coalesce(

@@ -238,9 +238,9 @@ def landing_health_stream(
     late only raises that page's copy count. Each trigger upserts the
     changed pages into a compact page table and recomputes the summary of
     the groups they belong to."""
-    p = L._with_parse(landing)
+    p = L.parsed(landing)
     pages = p.select(
-        "fetch_id", "page_no", "endpoint", "target_date", L._reason().alias("reason"), "fetched_at"
+        "fetch_id", "page_no", "endpoint", "target_date", L.page_reason().alias("reason"), "fetched_at"
     ).groupBy("fetch_id", "page_no").agg(
         F.first("endpoint").alias("endpoint"),
         F.first("target_date").alias("target_date"),
@@ -299,7 +299,7 @@ def landing_health_stream(
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         df = spark.read.parquet(path)
-        df.schema
+        df.schema  # resolves the path now, so a missing folder is reported here
         return df
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
@@ -500,16 +500,3 @@ def _dates_of(landing: DataFrame) -> list[dt.date]:
 
 def incremental_verdicts(spark: SparkSession, warehouse: str) -> DataFrame:
     return spark.read.parquet(f"{warehouse}/_stream/verdicts")
-
-
-__all__ = [
-    "API_LANDING",
-    "board_facts",
-    "board_from_state",
-    "hourly_calls_stream",
-    "incremental_ingest",
-    "kpi_daily_stream",
-    "landing_health_stream",
-    "stream_files",
-    "table_stream",
-]
