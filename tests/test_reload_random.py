@@ -91,3 +91,46 @@ def test_reload_matches_one_date_at_a_time(spark, seed):
     assert _key([r.asDict() for r in final]) == _key(state)
     views = M.cdr_rows_at_load(stored_df, batch, accepted).where("start_time is not null").collect()
     assert _key([r.asDict() for r in views]) == _key(at_load)
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_split_upserts_match_one_date_at_a_time(spark, seed):
+    """Split writes keyed (queue, interval, 'day'): later dates and later
+    positions win; the view of a day is the state right after that day."""
+    from callboard.sources.schemas import RAW_QUEUE_SPLITS
+
+    rng = random.Random(100 + seed)
+    queues = ["q1", "q2"]
+
+    def ts(d, h=0):
+        return dt.datetime.combine(d, dt.time(h))
+
+    stored = {}
+    for q in queues:
+        for d in DAYS:
+            if rng.random() < 0.6:
+                stored[(q, ts(d), "day")] = ("lab", rng.randint(0, 9), ING)
+            stored[(q, ts(d, 9), "hour")] = ("lab", 99, ING)
+    writes = []
+    for day in sorted(rng.sample(DAYS, rng.randint(1, 4))):
+        for q in queues:
+            for pos in range(rng.randint(0, 3)):
+                d = day if rng.random() < 0.7 else rng.choice(DAYS)
+                writes.append((q, "new", ts(d), rng.randint(10, 99), "day", ING, day, pos))
+    state = dict(stored)
+    views = {}
+    for day in DAYS:
+        for w in sorted((w for w in writes if w[6] == day), key=lambda w: w[7]):
+            state[(w[0], w[2], "day")] = (w[1], w[3], w[5])
+        views.update({k: v for k, v in state.items() if k[1].date() == day})
+    cols = "queue_id string, queue_label string, interval_ts timestamp_ntz, volume int, period_type string, ingested_at timestamp_ntz"
+    stored_df = spark.createDataFrame(
+        [(k[0], v[0], k[1], v[1], k[2], v[2]) for k, v in stored.items()], RAW_QUEUE_SPLITS
+    )
+    writes_df = spark.createDataFrame(writes, cols + ", written_on date, pos int")
+
+    def as_map(df):
+        return {(r.queue_id, r.interval_ts, r.period_type): (r.queue_label, r.volume, r.ingested_at) for r in df.collect()}
+
+    assert as_map(M.queue_splits_upsert(stored_df, writes_df)) == state
+    assert as_map(M.splits_at_load(stored_df, writes_df)) == views
