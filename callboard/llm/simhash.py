@@ -27,7 +27,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,8 +110,8 @@ def _fuzzy_keys(prints: pd.Series) -> pd.Series:
     return pd.Series(fuzzy_keys(prints.to_numpy(np.int64)))
 
 
-def within_bits(pairs: DataFrame) -> DataFrame:
-    return pairs.filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS)
+def within_bits(x: Column, y: Column) -> Column:
+    return F.bit_count(x["node"].bitwiseXOR(y["node"])) <= MAX_BITS
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -120,7 +120,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     prints = cut(docs.select("doc_id", _fingerprints(shingle_words)("text").alias("node")))
     nodes = cut(prints.groupBy("node").agg(F.min("doc_id").alias("first_doc")))
     keys = nodes.select("node", F.explode(_fuzzy_keys("node")).alias("key"))
-    linked = nodes.join(components_by_keys(shared_keys(keys), within_bits), "node", "left").select(
+    shared = shared_keys(keys).withColumn("mark", F.lit(None).cast("long"))
+    groups = components_by_keys(shared, within_bits, close=lambda pairs: pairs)
+    linked = nodes.join(groups, "node", "left").select(
         "node", "first_doc", F.coalesce("component", "node").alias("component"))
     smallest = linked.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     return prints.join(linked.join(smallest, "component").select("node", "component_id"), "node").select(
