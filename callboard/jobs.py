@@ -27,12 +27,12 @@ from callboard.operators import requests as R
 from callboard.operators import validation as V
 from callboard.plans import load as P
 from callboard.plans import tables as T
-from callboard.session import fresh_folder
-from callboard.settings import DEFAULT_DRIFT_THRESHOLD, DEFAULT_NUMBERS
+from callboard.session import checkpoint_root, fresh_folder
+from callboard.settings import DEFAULT_DRIFT_THRESHOLD, DEFAULT_NUMBERS, FIRST_DATE, LAST_DATE
 from callboard.sources import landing as L
 from callboard.streaming import jobs as S
 from callboard.sources.schemas import STORED_TABLES, TABLE_KEYS
-from callboard.sources.tables import Warehouse, read_table
+from callboard.sources.tables import Warehouse, file_layout, read_cdr_days, read_table
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -47,34 +47,6 @@ def board_inputs(spark: SparkSession, tables_dir: str):
     )
 
 
-def calendar_span(spark: SparkSession, tables_dir: str) -> tuple[dt.date, dt.date]:
-    """First and last date the deployment covers: the earliest and latest
-    date of any stored call, queue report, verdict or landed response.
-    Reads one date column per table; with Parquet aggregate pushdown the
-    extremes come from file footers."""
-    parts = [
-        _t(spark, tables_dir, "raw_cdrs").select(F.to_date("start_time").alias("d")),
-        _t(spark, tables_dir, "raw_queue_splits").select(F.to_date("interval_ts").alias("d")),
-        _t(spark, tables_dir, "raw_queue_stats").select(F.col("date_start").alias("d")),
-        _t(spark, tables_dir, "raw_queue_stats").select(F.col("date_end").alias("d")),
-        _t(spark, tables_dir, "validation_days").select(F.col("call_date").alias("d")),
-        _t(spark, tables_dir, "api_landing").select(F.col("target_date").alias("d")),
-    ]
-    aggs = [p.agg(F.min("d").alias("lo"), F.max("d").alias("hi")) for p in parts]
-    u = aggs[0]
-    for a in aggs[1:]:
-        u = u.unionByName(a)
-    row = u.agg(F.min("lo"), F.max("hi")).first()
-    return row[0], row[1]
-
-
-def all_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lo, hi = calendar_span(spark, tables_dir)
-    if lo is None:
-        return V.date_frame(spark, [])
-    return V.date_span(spark, lo, hi)
-
-
 def landing_dates(spark: SparkSession, tables_dir: str) -> list[dt.date]:
     """Distinct target dates of the landing table (bounded by the calendar)."""
     rows = (
@@ -133,7 +105,8 @@ def kpi_daily(spark, tables_dir, numbers: Sequence[str] = DEFAULT_NUMBERS) -> Da
 def kpi_for_date(spark, tables_dir, dates=None, numbers=DEFAULT_NUMBERS) -> DataFrame:
     if dates is None:
         dates = landing_dates(spark, tables_dir)
-    return K.kpi_for_date(*board_inputs(spark, tables_dir), dates, numbers)
+    _, splits, stats = board_inputs(spark, tables_dir)
+    return K.kpi_for_date(read_cdr_days(spark, tables_dir, dates), splits, stats, dates, numbers)
 
 
 def kpi_monthly_summary(spark, tables_dir, numbers=DEFAULT_NUMBERS) -> DataFrame:
@@ -177,7 +150,7 @@ def drift_status(
 
 def _dates(spark, tables_dir, dates) -> DataFrame:
     if dates is None:
-        return all_dates(spark, tables_dir)
+        return V.date_span(spark, FIRST_DATE, LAST_DATE)
     if isinstance(dates, DataFrame):
         return dates
     return V.date_frame(spark, dates)
@@ -334,12 +307,12 @@ def _all_landing_dates(spark, tables_dir, dates):
     return landing_dates(spark, tables_dir) if dates is None else sorted(set(dates))
 
 
-def _prepared(spark, tables_dir, dates, now):
+def _prepared(spark, tables_dir, dates, now, stored=None):
     days = _all_landing_dates(spark, tables_dir, dates)
     inp = P.prepare(
         spark,
         _landing(spark, tables_dir),
-        _t(spark, tables_dir, "raw_cdrs"),
+        _t(spark, tables_dir, "raw_cdrs") if stored is None else stored,
         _t(spark, tables_dir, "queue_config"),
         days,
         now or dt.datetime.now(),
@@ -369,8 +342,10 @@ def cdr_batch_key_check(spark, tables_dir, now=None) -> DataFrame:
 def cdr_refetch_diff(spark, tables_dir, now=None) -> DataFrame:
     days = landing_dates(spark, tables_dir)
     lnd = P.landing_for(_landing(spark, tables_dir), days)
-    batch, _ = P.cdr_batches(lnd, L.page_facts(lnd), now or dt.datetime.now())
-    return M.refetch_diff(_t(spark, tables_dir, "raw_cdrs"), batch)
+    checkpoint_root(spark)
+    batch, fetches = P.cdr_batches(lnd, L.page_facts(lnd), now or dt.datetime.now())
+    fetched = L.chosen_cdr_fetch(fetches).select("target_date").distinct()
+    return M.refetch_diff(_t(spark, tables_dir, "raw_cdrs"), batch.checkpoint(), fetched)
 
 
 def ingest_counts(spark, tables_dir, dates=None, now=None) -> DataFrame:
@@ -392,8 +367,8 @@ def cdr_replace_day(spark, tables_dir, dates=None, now=None, warehouse=None) ->
     changed day partitions (the whole table into a new warehouse) and a
     report of the skipped dates; returns the new table."""
     wh = _warehouse(spark, tables_dir, warehouse)
-    inp = _prepared(spark, tables_dir, dates, now)
     stored = wh.read("raw_cdrs")
+    inp = _prepared(spark, tables_dir, dates, now, stored)
     part, changed, null_changes = M.cdr_apply(
         stored, inp.batch, inp.accepted, read_days=wh.read_cdr_days
     )
@@ -435,11 +410,13 @@ def trust_seed(spark, tables_dir, now=None, warehouse=None) -> DataFrame:
     return wh.read("trust_state")
 
 
-def _fresh_verdicts(spark, tables_dir, dates, threshold, numbers):
+def _fresh_verdicts(spark, tables_dir, wh, dates, threshold, numbers):
+    """Verdicts on the tables of the warehouse, reading only the days judged."""
     days = _all_landing_dates(spark, tables_dir, dates)
-    return V.validate_days(
-        V.date_frame(spark, days), kpi_for_date(spark, tables_dir, days, numbers), threshold
+    board = K.kpi_for_date(
+        wh.read_cdr_days(days), wh.read("raw_queue_splits"), wh.read("raw_queue_stats"), days, numbers
     )
+    return V.validate_days(V.date_frame(spark, days), board, threshold)
 
 
 def validation_upsert(
@@ -447,7 +424,7 @@ def validation_upsert(
     warehouse=None,
 ) -> DataFrame:
     wh = _warehouse(spark, tables_dir, warehouse)
-    verdicts = _fresh_verdicts(spark, tables_dir, dates, threshold, numbers)
+    verdicts = _fresh_verdicts(spark, tables_dir, wh, dates, threshold, numbers)
     wh.write("validation_days", M.validation_upsert(wh.read("validation_days"), verdicts))
     return wh.read("validation_days")
 
@@ -457,7 +434,7 @@ def trust_block(
     numbers=DEFAULT_NUMBERS, warehouse=None,
 ) -> DataFrame:
     wh = _warehouse(spark, tables_dir, warehouse)
-    verdicts = _fresh_verdicts(spark, tables_dir, dates, threshold, numbers)
+    verdicts = _fresh_verdicts(spark, tables_dir, wh, dates, threshold, numbers)
     wh.write("trust_state", M.trust_block(wh.read("trust_state"), verdicts, now or dt.datetime.now()))
     return wh.read("trust_state")
 
@@ -487,7 +464,7 @@ def backfill_load(
 def tables_init(spark, tables_dir, warehouse=None, now=None) -> DataFrame:
     """Create the six tables (layout of those in ``tables_dir``) in a
     warehouse that lacks them, seed trust, and return the column layout."""
-    layouts = {n: _t(spark, tables_dir, n).schema for n in STORED_TABLES}
+    layouts = {n: file_layout(spark, tables_dir, n) for n in STORED_TABLES}
     return T.tables_init(spark, warehouse or fresh_folder(spark, "warehouse"), layouts, now)
 
 

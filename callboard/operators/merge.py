@@ -299,8 +299,8 @@ def cdr_rows_at_load(stored: DataFrame, batch: DataFrame, accepted: Sequence[dt.
     return own.unionByName(kept).select(*CDR_COLUMNS)
 
 
-def refetch_diff(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Per batch date: batch size, stored rows of the date, ids added (absent
+def refetch_diff(stored: DataFrame, batch: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Per date of ``fetched``, empty fetches included: batch size, stored rows of the date, ids added (absent
     from the whole stored table), removed, changed, and off-date records."""
     last = (
         batch.groupBy("target_date", "cdr_id")
@@ -308,9 +308,8 @@ def refetch_diff(stored: DataFrame, batch: DataFrame) -> DataFrame:
         .where(F.col("cdr_id").isNotNull())
     )
     sd = with_start_date(stored)
-    batch_dates = batch.select("target_date").distinct()
     stored_on = sd.join(
-        F.broadcast(batch_dates).withColumnRenamed("target_date", "start_date"), "start_date"
+        fetched.withColumnRenamed("target_date", "start_date"), "start_date"
     ).select(
         F.col("start_date").alias("target_date"), "cdr_id", F.struct(*COMPARED).alias("_s")
     )
@@ -331,7 +330,8 @@ def refetch_diff(stored: DataFrame, batch: DataFrame) -> DataFrame:
     )
     stored_n = stored_on.groupBy("target_date").agg(F.count(F.lit(1)).alias("stored_rows"))
     out = (
-        sizes.join(stored_n, "target_date", "left")
+        fetched.join(sizes, "target_date", "left")
+        .join(stored_n, "target_date", "left")
         .join(added, "target_date", "left")
         .join(cmp, "target_date", "left")
     )

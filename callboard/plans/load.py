@@ -40,7 +40,7 @@ from callboard.operators import validation as V
 from callboard.session import checkpoint_root
 from callboard.settings import DEFAULT_DRIFT_THRESHOLD, DEFAULT_NUMBERS
 from callboard.sources import landing as L
-from callboard.sources.tables import Warehouse, conform, try_read_table
+from callboard.sources.tables import Warehouse, conform, is_partitioned
 from callboard.sources.schemas import RAW_CDRS, TABLE_KEYS
 
 
@@ -348,15 +348,14 @@ def report_rejected(spark: SparkSession, wh: Warehouse, rejected: Sequence[dt.da
 
 
 def _write_cdrs(wh, stored, part, changed, null_changes, whole) -> None:
-    """Overwrite only the changed day partitions when the table already
-    lives in the warehouse; otherwise (first write, or a changed day left
-    with no rows, which a partition overwrite cannot empty) write it whole."""
-    in_place = try_read_table(wh.spark, wh.root, "raw_cdrs") is not None
-    if in_place:
-        kept_days = {
-            r[0] for r in part.select(F.to_date("start_time")).distinct().collect() if r[0] is not None
-        }
-        if set(changed) <= kept_days:
+    """Overwrite only the changed day partitions of a partitioned table.
+
+    The table is written whole the first time, if its files are not yet
+    partitioned by call date, or if a changed day is left with no rows, which a partition
+    overwrite cannot empty. Calls without a start time are a partition too."""
+    if is_partitioned(wh.spark, wh.root):
+        left = {r[0] for r in part.select(F.to_date("start_time")).distinct().collect()}
+        if set(changed) | ({None} if null_changes else set()) <= left:
             wh.write_cdr_days(part.select(*[f.name for f in RAW_CDRS.fields]))
             return
     wh.write("raw_cdrs", conform(whole, RAW_CDRS))

@@ -13,7 +13,7 @@ from callboard.operators import merge as M
 from callboard.operators import normalize as N
 from callboard.sources import landing as L
 from callboard.sources.schemas import STORED_TABLES
-from callboard.sources.tables import Warehouse, try_read_table
+from callboard.sources.tables import Warehouse, file_layout, table_path, try_read_table
 
 LAYOUT_SCHEMA = T.StructType(
     [
@@ -39,13 +39,17 @@ def tables_init(
     wh = Warehouse(spark, warehouse)
     for name, schema in layouts.items():
         if try_read_table(spark, warehouse, name) is None:
-            wh.write(name, spark.createDataFrame([], schema))
+            rows = spark.createDataFrame([], schema)
+            if name == "trust_state":
+                seed = M.trust_seed(spark.createDataFrame([], STORED_TABLES[name]), now)
+                rows = rows.unionByName(seed, allowMissingColumns=True).select(*rows.columns)
+            rows.write.parquet(table_path(warehouse, name))
     trust = wh.read("trust_state")
     if trust.where(F.col("id") == 1).limit(1).count() == 0:
         wh.write("trust_state", M.trust_seed(trust, now))
     rows = []
     for name in layouts:
-        for i, f in enumerate(wh.read(name).schema.fields, start=1):
+        for i, f in enumerate(file_layout(spark, warehouse, name).fields, start=1):
             rows.append((name, i, f.name, f.dataType.simpleString()))
     return spark.createDataFrame(rows, LAYOUT_SCHEMA)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 # Dialled numbers (DNIS) whose calls make up the KPI board, compared as exact text.
 DEFAULT_NUMBERS: tuple[str, ...] = ("15555550100", "5555550100")
 
@@ -14,3 +16,7 @@ BUSINESS_END = "16:59:59"
 
 # Queue labels the loader routes; anything else is reported as 'unknown'.
 ROUTED_LABELS: tuple[str, ...] = ("english", "french", "ai")
+
+# The dates judged when none are given, both included.
+FIRST_DATE = dt.date(2025, 1, 1)
+LAST_DATE = dt.date(2025, 4, 30)

@@ -87,6 +87,19 @@ def read_cdr_days(
     )
 
 
+def file_layout(spark: SparkSession, root: str, name: str) -> T.StructType:
+    """The columns that the files of a table have, without its partition column."""
+    fields = spark.read.parquet(table_path(root, name)).schema.fields
+    return T.StructType([f for f in fields if f.name != PARTITION_COLUMN or name != "raw_cdrs"])
+
+
+def is_partitioned(spark: SparkSession, root: str) -> bool:
+    """Whether the stored calls are in a folder for each call date."""
+    if try_read_table(spark, root, "raw_cdrs") is None:
+        return False
+    return PARTITION_COLUMN in spark.read.parquet(table_path(root, "raw_cdrs")).columns
+
+
 def try_read_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     try:
         df = read_table(spark, root, name)

@@ -334,12 +334,26 @@ class _BaseView:
             if try_read_table(self.spark, self.root, name) is None:
                 self.wh.read(name).write.mode("overwrite").parquet(f"{self.root}/{name}.parquet")
 
+    def _trust(self) -> DataFrame:
+        """The trust row as at the start, or as people have changed it since
+        the last load."""
+        now, last = self.wh.read("trust_state"), _read_or_none(self.spark, f"{self.root}/trust_written")
+        untouched = last is not None and sorted(map(str, now.collect())) == sorted(map(str, last.collect()))
+        return read_table(self.spark, self.root, "trust_state") if untouched else now
+
+    def remember_trust(self) -> None:
+        self.wh.read("trust_state").write.mode("overwrite").parquet(f"{self.root}/trust_written")
+
     def saved_days(self) -> DataFrame | None:
         return _read_or_none(self.spark, f"{self.root}/saved_days")
 
     def read(self, name: str) -> DataFrame:
         if name == "api_landing":
             return read_table(self.spark, f"{self.wh.root}/_stream", "api_landing")
+        if name in ("validation_days", "queue_config"):
+            return self.wh.read(name)  # people's entries since the start must stay
+        if name == "trust_state":
+            return self._trust()
         if name != "raw_cdrs":
             return read_table(self.spark, self.root, name)
         current = self.wh.read("raw_cdrs")
@@ -480,6 +494,7 @@ def incremental_ingest(
                 source=base,
             )
             verdicts = result.verdicts
+        base.remember_trust()
         out = f"{verdicts_path}-v{batch_id}"
         verdicts.write.mode("overwrite").parquet(out)
         spark.read.parquet(out).write.mode("overwrite").parquet(verdicts_path)

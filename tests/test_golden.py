@@ -109,6 +109,6 @@ def test_verdicts(spark, golden):
     }
 
 
-def test_default_dates_cover_the_calendar(spark, golden):
-    got = jobs.validate_days(spark, golden).collect()
-    assert sorted(r.call_date for r in got) == [D(2024, 1, 7) + dt.timedelta(days=i) for i in range(9)]
+def test_default_dates_are_the_set_range(spark, golden):
+    got = sorted(r.call_date for r in jobs.validate_days(spark, golden).collect())
+    assert got == [D(2025, 1, 1) + dt.timedelta(days=i) for i in range(120)]

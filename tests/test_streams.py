@@ -173,3 +173,26 @@ def test_incremental_ingest_in_date_order_takes_the_fast_path(spark, sf01, caplo
     assert _key(S.incremental_verdicts(spark, wh)) == _key(verdicts)
     for name in ("raw_cdrs", "raw_queue_stats", "raw_queue_splits", "validation_days", "trust_state"):
         assert _key(read_table(spark, wh, name)) == _key(read_table(spark, one, name)), name
+
+
+def test_incremental_ingest_keeps_what_people_enter_between_triggers(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from callboard.sources.schemas import API_LANDING
+    from callboard.sources.tables import Warehouse
+
+    paths, watched = _staged(f"{sf001}/api_landing.parquet", 2, sort_by="fetched_at")
+    wh, ck = tempfile.mkdtemp(prefix="callboard-inc-"), tempfile.mkdtemp()
+    for upto in (1, 2):
+        _arrive(paths, watched, upto)
+        S.incremental_ingest(
+            spark, S.stream_files(spark, watched, API_LANDING), wh, ck, seed=sf001, now=NOW
+        ).awaitTermination()
+        if upto == 1:  # made-up entries of two people
+            own = Warehouse(spark, wh)
+            own.write("validation_days", own.read("validation_days").withColumn("tech_approver", F.lit("A. Tester")))
+            own.write("trust_state", own.read("trust_state").withColumn("approved_week", F.lit("2025-W17")))
+            signed = {r.call_date for r in own.read("validation_days").collect()}
+    rows = read_table(spark, wh, "validation_days").collect()
+    assert all(r.tech_approver == "A. Tester" for r in rows if r.call_date in signed)
+    assert read_table(spark, wh, "trust_state").first().approved_week == "2025-W17"
