@@ -16,8 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callboard.functions import variant_is_object, variant_text
+from callboard.operators import callers as CL
 from callboard.operators import calls as C
+from callboard.operators import capacity as CP
 from callboard.operators import catalog as CAT
+from callboard.operators import causes as CS
 from callboard.operators import forecast as FC
 from callboard.operators import kpis as K
 from callboard.operators import merge as M
@@ -135,6 +138,35 @@ def queue_label_assign(spark, tables_dir) -> DataFrame:
     )
 
 
+# --- Callbacks and capacity ----------------------------------------------------
+
+
+def caller_repeat_calls(spark, tables_dir, numbers=DEFAULT_NUMBERS) -> DataFrame:
+    return CL.caller_repeat_calls(
+        logical_calls(spark, tables_dir, numbers), _t(spark, tables_dir, "cdr_callers")
+    )
+
+
+def callback_list(spark, tables_dir, numbers=DEFAULT_NUMBERS) -> DataFrame:
+    return CL.callback_list(
+        logical_calls(spark, tables_dir, numbers), _t(spark, tables_dir, "cdr_callers")
+    )
+
+
+def peak_concurrent_calls(spark, tables_dir) -> DataFrame:
+    return CP.peak_concurrent_calls(_t(spark, tables_dir, "raw_cdrs"))
+
+
+def staffing_by_hour(
+    spark,
+    tables_dir,
+    target: float = CP.SERVICE_LEVEL,
+    wait_seconds: float = CP.ANSWER_SECONDS,
+    numbers=DEFAULT_NUMBERS,
+) -> DataFrame:
+    return CP.staffing_by_hour(logical_calls(spark, tables_dir, numbers), target, wait_seconds)
+
+
 # --- Verdicts ----------------------------------------------------------------
 
 
@@ -156,6 +188,14 @@ def _dates(spark, tables_dir, dates) -> DataFrame:
     return V.date_frame(spark, dates)
 
 
+def drift_causes(
+    spark, tables_dir, threshold: float = DEFAULT_DRIFT_THRESHOLD, numbers=DEFAULT_NUMBERS
+) -> DataFrame:
+    return CS.drift_causes(
+        *board_inputs(spark, tables_dir), _t(spark, tables_dir, "queue_config"), threshold, numbers
+    )
+
+
 def missing_kpi_days(spark, tables_dir, dates=None, numbers=DEFAULT_NUMBERS) -> DataFrame:
     return V.missing_kpi_days(_dates(spark, tables_dir, dates), kpi_daily(spark, tables_dir, numbers))
 
@@ -331,12 +371,13 @@ def off_date_records(spark, tables_dir, now=None) -> DataFrame:
 
 
 def cdr_batch_key_check(spark, tables_dir, now=None) -> DataFrame:
-    """Ids that would break the cdr_id key if each date's batch were applied
-    alone to the stored table."""
+    """Dates whose reload would break the cdr_id key, with the ids at fault,
+    when all landed dates are loaded in order."""
     days = landing_dates(spark, tables_dir)
     lnd = P.landing_for(_landing(spark, tables_dir), days)
+    checkpoint_root(spark)
     batch, _ = P.cdr_batches(lnd, L.page_facts(lnd), now or dt.datetime.now())
-    return M.batch_key_check(_t(spark, tables_dir, "raw_cdrs"), batch)
+    return M.batch_key_check(_t(spark, tables_dir, "raw_cdrs"), batch.checkpoint())
 
 
 def cdr_refetch_diff(spark, tables_dir, now=None) -> DataFrame:
@@ -404,6 +445,11 @@ def queue_splits_upsert(spark, tables_dir, dates=None, now=None, warehouse=None)
     return wh.read("raw_queue_splits")
 
 
+def tables_compact(spark, tables_dir, warehouse=None) -> DataFrame:
+    """Rewrite the stored call and queue tables by date, losing no row."""
+    return T.tables_compact(spark, _warehouse(spark, tables_dir, warehouse))
+
+
 def trust_seed(spark, tables_dir, now=None, warehouse=None) -> DataFrame:
     wh = _warehouse(spark, tables_dir, warehouse)
     wh.write("trust_state", M.trust_seed(wh.read("trust_state"), now or dt.datetime.now()))

@@ -176,24 +176,33 @@ def kpi_monthly_summary(board: DataFrame) -> DataFrame:
     )
 
 
-def after_hours_drift(
+def business_hours_board(
     cdrs: DataFrame,
     splits: DataFrame,
     stats: DataFrame,
     numbers: Sequence[str] = DEFAULT_NUMBERS,
 ) -> DataFrame:
-    """Board dates with calls split into business and after hours, and the
-    drift of queue volume against business-hours calls alone (queue reports
-    only cover business hours, so after-hours calls show up as drift)."""
-    calls = C.logical_calls(cdrs, numbers)
-    totals = calls.groupBy("call_date").agg(
+    """The daily board with ``business_calls``, the calls within business hours."""
+    totals = C.logical_calls(cdrs, numbers).groupBy("call_date").agg(
         F.count(F.lit(1)).alias("kpi1_total_incoming"),
         F.count_if(F.col("is_abandoned")).alias("kpi2_dropped_cdr"),
         F.count_if(C.business_hours_flag()).alias("business_calls"),
     )
     volumes = Q.queue_volume_pivot(splits)
     talk = Q.stats_pivot(Q.queue_stats_daily(stats))
-    board = assemble_board(totals, volumes, talk, keep=["business_calls"])
+    return assemble_board(totals, volumes, talk, keep=["business_calls"])
+
+
+def after_hours_drift(
+    cdrs: DataFrame,
+    splits: DataFrame,
+    stats: DataFrame,
+    numbers: Sequence[str] = DEFAULT_NUMBERS,
+) -> DataFrame:
+    """Board dates with calls split into business and after hours, and the
+    drift of queue volume against business-hours calls alone (queue reports
+    only cover business hours, so after-hours calls show up as drift)."""
+    board = business_hours_board(cdrs, splits, stats, numbers)
     b = F.col("business_calls")
     return board.select(
         "call_date",

@@ -70,15 +70,25 @@ def off_date_flag() -> Column:
 
 
 def off_date_keys(batch: DataFrame) -> DataFrame:
-    """(cdr_id, start date, batch date) of every off-date record with a start
-    date; a NULL start date matches no stored row."""
+    """Id, start date and batch date of every off-date record, to be joined
+    with :func:`same_call`."""
     return (
-        batch.where(off_date_flag() & F.col("start_date").isNotNull() & F.col("cdr_id").isNotNull())
-        .select("cdr_id", "start_date", F.col("target_date").alias("by_date"))
+        batch.where(off_date_flag() & F.col("cdr_id").isNotNull())
+        .select(
+            F.col("cdr_id").alias("off_id"),
+            F.col("start_date").alias("off_start"),
+            F.col("target_date").alias("by_date"),
+        )
         .distinct()
     )
 
 
+def same_call() -> Column:
+    """A row shares id and start date with an off-date record; calls without
+    a start time share theirs."""
+    return (F.col("cdr_id") == F.col("off_id")) & F.col("start_date").eqNullSafe(F.col("off_start"))
+
+
 def internal_violations(batch: DataFrame) -> DataFrame:
     """Per batch date, ids a batch repeats itself or leaves NULL."""
     return (
@@ -88,7 +98,7 @@ def internal_violations(batch: DataFrame) -> DataFrame:
     )
 
 
-def conflict_rows(stored: DataFrame, batch: DataFrame, stored_only: bool = False) -> DataFrame:
+def conflict_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Rows present before date ``D`` (stored, or from an earlier batch) that
     carry an id of ``B_D`` and that ``D`` itself does not remove.
 
@@ -100,44 +110,16 @@ def conflict_rows(stored: DataFrame, batch: DataFrame, stored_only: bool = False
         .join(ids, "cdr_id", "left_semi")
         .withColumn("origin", F.lit(STORED))
     )
-    cand = stored_c
-    if not stored_only:
-        cand = cand.unionByName(
-            batch.where(F.col("cdr_id").isNotNull()).select(
-                "cdr_id", "start_date", F.col("target_date").alias("origin")
-            )
+    cand = stored_c.unionByName(
+        batch.where(F.col("cdr_id").isNotNull()).select(
+            "cdr_id", "start_date", F.col("target_date").alias("origin")
         )
+    )
     per_date = batch.where(F.col("cdr_id").isNotNull()).select("target_date", "cdr_id").distinct()
     pairs = per_date.join(cand.distinct(), "cdr_id").where(F.col("origin") < F.col("target_date"))
     removed_by_own_date = F.coalesce(F.col("start_date") == F.col("target_date"), F.lit(False))
-    off = off_date_keys(batch).withColumnRenamed("by_date", "target_date")
     return pairs.where(~removed_by_own_date).join(
-        off, ["cdr_id", "start_date", "target_date"], "left_anti"
-    )
-
-
-def batch_key_check(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """For each batch date applied alone to the stored table: the ids the
-    would-be table holds NULL or more than once. One row per offending id."""
-    inside = batch.groupBy("target_date", "cdr_id").agg(F.count(F.lit(1)).alias("_in"))
-    outside = (
-        conflict_rows(stored, batch, stored_only=True)
-        .groupBy("target_date", "cdr_id")
-        .agg(F.count(F.lit(1)).alias("_out"))
-    )
-    j = inside.join(outside, ["target_date", "cdr_id"], "left")
-    occ = (F.col("_in") + F.coalesce(F.col("_out"), F.lit(0))).cast("bigint")
-    return (
-        j.select("target_date", "cdr_id", occ.alias("occurrences"))
-        .where(F.col("cdr_id").isNull() | (F.col("occurrences") > 1))
-        .select(
-            "target_date",
-            "cdr_id",
-            "occurrences",
-            F.when(F.col("cdr_id").isNull(), F.lit("null_id")).otherwise(F.lit("duplicate")).alias(
-                "reason"
-            ),
-        )
+        off_date_keys(batch), same_call() & (F.col("by_date") == F.col("target_date")), "left_anti"
     )
 
 
@@ -154,14 +136,8 @@ def _alive_before(rows: DataFrame, off: DataFrame, accepted: Sequence[dt.date])
     )
     kept = rows.where(inserted & ~F.coalesce(hit_by_date, F.lit(False)))
     off_acc = off.where(F.col("by_date").isin(acc))
-    hits = kept.join(off_acc, ["cdr_id", "start_date"]).where(
-        (F.col("by_date") < F.col("target_date")) & (F.col("by_date") > F.col("origin"))
-    )
-    return kept.join(
-        hits.select("cdr_id", "start_date", "origin", "target_date").distinct(),
-        ["cdr_id", "start_date", "origin", "target_date"],
-        "left_anti",
-    )
+    between = (F.col("by_date") < F.col("target_date")) & (F.col("by_date") > F.col("origin"))
+    return kept.join(off_acc, same_call() & between, "left_anti")
 
 
 def resolve_cdr_dates(stored: DataFrame, batch: DataFrame) -> tuple[list[dt.date], list[dt.date]]:
@@ -195,18 +171,33 @@ def resolve_cdr_dates(stored: DataFrame, batch: DataFrame) -> tuple[list[dt.date
     return accepted, rejected
 
 
-def _removed_later(rows: DataFrame, acc_batch: DataFrame, accepted: Sequence[dt.date]) -> DataFrame:
-    """Rows of origin ``origin`` that an accepted date after it removes."""
-    acc = _date_lits(accepted)
-    later = F.col("start_date") > F.col("origin")
-    by_date = rows.where(F.col("start_date").isin(acc) & later) if acc else rows.where(F.lit(False))
-    off = off_date_keys(acc_batch)
-    by_off = (
-        rows.join(off, ["cdr_id", "start_date"])
-        .where(F.col("by_date") > F.col("origin"))
-        .select(*rows.columns)
+def batch_key_check(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """For each refused batch date: the ids that the table would hold NULL or
+    more than once, had the date been applied after the accepted earlier ones."""
+    accepted, refused = resolve_cdr_dates(stored, batch)
+    in_refused = _in_dates(F.col("target_date"), refused)
+    inside = batch.where(in_refused).groupBy("target_date", "cdr_id").agg(F.count(F.lit(1)).alias("_in"))
+    outside = (
+        _alive_before(conflict_rows(stored, batch).where(in_refused), off_date_keys(batch), accepted)
+        .groupBy("target_date", "cdr_id")
+        .agg(F.count(F.lit(1)).alias("_out"))
+    )
+    j = inside.join(outside, ["target_date", "cdr_id"], "left")
+    missing = F.col("cdr_id").isNull()
+    return j.select(
+        "target_date",
+        "cdr_id",
+        (F.col("_in") + F.coalesce(F.col("_out"), F.lit(0))).cast("bigint").alias("occurrences"),
+        F.when(missing, F.lit("null_id")).otherwise(F.lit("duplicate")).alias("reason"),
+    ).where(missing | (F.col("occurrences") > 1))
+
+
+def _without_removed(rows: DataFrame, acc_batch: DataFrame, accepted: Sequence[dt.date]) -> DataFrame:
+    """``rows`` without those that an accepted date after their ``origin`` removes."""
+    by_date = _in_dates(F.col("start_date"), accepted) & (F.col("start_date") > F.col("origin"))
+    return rows.where(~F.coalesce(by_date, F.lit(False))).join(
+        off_date_keys(acc_batch), same_call() & (F.col("by_date") > F.col("origin")), "left_anti"
     )
-    return by_date.unionByName(by_off)
 
 
 def cdr_apply(
@@ -238,10 +229,7 @@ def cdr_apply(
     old = with_start_date(changed_rows).withColumn("origin", F.lit(STORED))
     new = acc_batch.select(*CDR_COLUMNS, "start_date", F.col("target_date").alias("origin"))
     rows = old.select(*CDR_COLUMNS, "start_date", "origin").unionByName(new)
-    gone = _removed_later(rows.select("cdr_id", "start_date", "origin"), acc_batch, accepted)
-    kept = rows.join(
-        gone.distinct(), ["cdr_id", "start_date", "origin"], "left_anti"
-    )
+    kept = _without_removed(rows, acc_batch, accepted)
     return kept.select(*CDR_COLUMNS), changed, null_changes
 
 
@@ -287,15 +275,8 @@ def cdr_rows_at_load(stored: DataFrame, batch: DataFrame, accepted: Sequence[dt.
         (F.col("start_date") > F.col("target_date")) & not_acc
     ).select(*CDR_COLUMNS, "start_date", F.col("target_date").alias("origin"))
     rest = stored_rows.unionByName(early)
-    off = off_date_keys(acc_batch)
-    hits = (
-        rest.select("cdr_id", "start_date", "origin")
-        .join(off, ["cdr_id", "start_date"])
-        .where((F.col("by_date") < F.col("start_date")) & (F.col("by_date") > F.col("origin")))
-        .select("cdr_id", "start_date", "origin")
-        .distinct()
-    )
-    kept = rest.join(hits, ["cdr_id", "start_date", "origin"], "left_anti")
+    between = (F.col("by_date") < F.col("start_date")) & (F.col("by_date") > F.col("origin"))
+    kept = rest.join(off_date_keys(acc_batch), same_call() & between, "left_anti")
     return own.unionByName(kept).select(*CDR_COLUMNS)
 
 

@@ -13,7 +13,7 @@ years of days is one join, not a loop.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,8 +82,10 @@ def _status(invariant_pass: F.Column, drift: F.Column, threshold: float) -> F.Co
     )
 
 
-def judge_board(board: DataFrame, threshold: float = DEFAULT_DRIFT_THRESHOLD) -> DataFrame:
-    """Verdict columns of every board row."""
+def judge_board(
+    board: DataFrame, threshold: float = DEFAULT_DRIFT_THRESHOLD, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Verdict columns of every board row. ``keep`` names board columns to carry through."""
     queue_over, dropped_over = _over_counts(board)
     ok = ~F.coalesce(queue_over | dropped_over, F.lit(False))
     drift = F.coalesce(F.col("reconciliation_drift_pct"), F.lit(0.0))
@@ -95,6 +97,7 @@ def judge_board(board: DataFrame, threshold: float = DEFAULT_DRIFT_THRESHOLD) ->
         _status(ok, drift, threshold).alias("drift_status"),
         _evidence(queue_over, dropped_over).alias("evidence"),
         F.lit(None).cast("string").alias("final_decision"),
+        *keep,
     )
 
 

@@ -95,6 +95,8 @@ API_LANDING = _struct(
     ("fetched_at", TS),
 )
 
+CDR_CALLERS = _struct(("cdr_id", S), ("caller_number", S))
+
 # The six stored tables, in creation order, with their keys.
 STORED_TABLES: dict[str, T.StructType] = {
     "raw_cdrs": RAW_CDRS,
@@ -114,4 +116,8 @@ TABLE_KEYS: dict[str, tuple[str, ...]] = {
     "trust_state": ("id",),
 }
 
-ALL_TABLES: dict[str, T.StructType] = {**STORED_TABLES, "api_landing": API_LANDING}
+ALL_TABLES: dict[str, T.StructType] = {
+    **STORED_TABLES,
+    "api_landing": API_LANDING,
+    "cdr_callers": CDR_CALLERS,
+}

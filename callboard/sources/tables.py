@@ -23,6 +23,9 @@ from callboard.sources.schemas import ALL_TABLES
 
 PARTITION_COLUMN = "call_date"
 
+#: The column whose date a row's partition is, for tables that can be partitioned.
+PARTITION_DATES = {"raw_cdrs": "start_time", "raw_queue_stats": "date_start", "raw_queue_splits": "interval_ts"}
+
 # Day partitions are written by the tasks that hold their rows, sorted by day
 # within each task: no shuffle, and a day holding a third of all calls is
 # spread over many tasks instead of landing on one. Files are capped in rows.
@@ -90,7 +93,7 @@ def read_cdr_days(
 def file_layout(spark: SparkSession, root: str, name: str) -> T.StructType:
     """The columns that the files of a table have, without its partition column."""
     fields = spark.read.parquet(table_path(root, name)).schema.fields
-    return T.StructType([f for f in fields if f.name != PARTITION_COLUMN or name != "raw_cdrs"])
+    return T.StructType([f for f in fields if f.name != PARTITION_COLUMN or name not in PARTITION_DATES])
 
 
 def is_partitioned(spark: SparkSession, root: str) -> bool:
