@@ -33,8 +33,8 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the remaining documents into training sequences."""
-    return packing.packed_pieces(docs, tokenizer_path(), end_id=1).drop("ids")
+    """Pack the remaining documents into training sequences: the place and the ids of each piece."""
+    return packing.packed_pieces(docs, tokenizer_path(), end_id=1)
 
 
 STAGES = [

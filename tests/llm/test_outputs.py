@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from callboard.llm import packing, sharding, token_files, warc
 from callboard.session import fresh_folder
 
@@ -54,6 +55,12 @@ def test_packing_is_gapless_and_keeps_the_mixture(spark, make_docs, tokenizer):
         assert all(served[s] - share[s] * served.total() <= max(size.values()) + 256 for s in share)
 
 
+def test_the_pipeline_returns_the_training_sequences(spark, make_docs, tokenizer):
+    texts = ["The first text.", "And a second one, a little longer."]
+    rows = corpus_pipeline.sequence_packing(spark, make_docs(*texts), "").orderBy("sequence_id", "offset").collect()
+    assert b"".join(r.ids for r in rows) == b"".join(ids_of(tokenizer, t, 1).tobytes() for t in texts)
+
+
 def test_shards_are_even_and_places_gapless(spark, make_docs):
     docs = make_docs(*[None, "", "x" * 3000], *["text " * (i % 40) for i in range(900)])
     rows = sharding.balanced_shards(docs, 7, fresh_folder(spark, "test")).collect()
