@@ -53,8 +53,8 @@ PATTERNS = {
 }
 TITLED = re.compile(rf"\b(?:({'|'.join(TITLES['m'])})|({'|'.join(TITLES['f'])}))\b\.? ({NAME}(?: {NAME})?)")
 ENTITY = re.compile("|".join(f"(?P<{k}>{p})" for k, p in PATTERNS.items()))
-#: What a text must hold for a closer look to be worth while.
-TRIGGER = rf"[0-9@]|password=|token = |\b(?:{'|'.join(TITLES['m'] + TITLES['f'])})\b"
+#: What every text with an entity holds. Arrow's ``\b`` and ``\d`` know ASCII only, so neither is used.
+TRIGGER = rf"[\p{{Nd}}@]|AKIA|password=|token = |{'|'.join(TITLES['m'] + TITLES['f'])}"
 
 
 def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
