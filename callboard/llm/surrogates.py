@@ -8,7 +8,8 @@ replaced alike wherever it occurs, in any notation, and nobody without the key c
 
 Surrogates are checked over the whole corpus: where two values would get the same
 one, or one that is itself a real value, all but the first are drawn again until none
-clash. Names are replaced word by word, so "Ms Ada Byron" and "Ms Byron" stay one person.
+clash. Names are replaced word by word, so "Ms Ada Byron" and "Ms Byron" stay one person. All
+capitalised words after a form of address count as the name: hiding one too many is better than one too few.
 
 NULL and empty texts stay as they are. Rows that repeat get equal texts."""
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import pandas as pd
@@ -39,9 +41,25 @@ SYLLABLES = {
     "latin": ["ba", "co", "da", "fe", "ga", "jo", "ka", "le", "mi", "no", "pe", "ro", "sa", "te", "vi", "zo"],
     "cyrillic": ["ба", "ве", "го", "да", "жи", "зо", "ка", "ле", "ми", "но", "пе", "ро", "са", "те", "фи", "шо"],
 }
+INITIALS = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдежзиклмнопрстуфхцчшэюя"}
 ENDINGS = {"latin": {"m": "n", "f": "na"}, "cyrillic": {"m": "н", "f": "на"}}
 
-NAME = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][^\W\d_]+"
+#: Small words and degrees that may stand before a part of a name, and those that only follow another one.
+#: They say nothing of the person and stay.
+PARTICLES = ["von", "van", "de", "del", "della", "di", "da", "du", "dos", "bin", "ibn", "ben", "al", "el", "le", "la", "y",
+             "Dr", "Prof"]
+MORE_PARTICLES = ["der", "den", "dem", "de", "la", "las", "los", "und", "zu"]
+
+SPACE = r"[^\S\r\n]+"
+LETTER = r"(?:[^\W\d_]|[\u0300-\u036f])"
+CAPITAL = "[" + "".join(c for c in map(chr, range(1 << 16)) if (c.isupper() or c.istitle())
+                        and unicodedata.name(c, "").startswith(("LATIN", "CYRILLIC"))) + "]"
+TITLE = "|".join(TITLES["m"] + TITLES["f"])
+#: An initial, or a word like Byron or O'Brien; not the 's of a possessive, nor "I" or "A" before a common word.
+WORD = (rf"(?:{CAPITAL}\.|(?!(?:{TITLE})\b)(?![IA]\b(?!{SPACE}{CAPITAL})){CAPITAL}{LETTER}*"
+        rf"(?:['’](?!(?:[sdmtSDMT]|ll|re|ve)\b){LETTER}+)*)")
+BEFORE = rf"(?:(?:{'|'.join(PARTICLES)})\b\.?{SPACE}(?:(?:{'|'.join(MORE_PARTICLES)}){SPACE})*|[dl]['’])*"
+NAME = rf"{BEFORE}{WORD}(?:(?:{SPACE}{BEFORE}|(?<=\.)[-‐‑]?|[-‐‑]){WORD}|[-‐‑]{LETTER}+)*"
 PATTERNS = {
     "email": r"[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "key": r"\bAKIA[0-9A-Z]{16}\b",
@@ -51,7 +69,8 @@ PATTERNS = {
              r"|(?<![\w(])\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-])",
     "account": r"(?<![\w.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
 }
-TITLED = re.compile(rf"\b(?:({'|'.join(TITLES['m'])})|({'|'.join(TITLES['f'])}))\b\.? ({NAME}(?: {NAME})?)")
+TITLED = re.compile(rf"\b(?:({'|'.join(TITLES['m'])})|({'|'.join(TITLES['f'])}))\b(?:\.?{SPACE}|\.)({NAME})")
+NAME_PART = re.compile(r"[^\s.‐‑-]+")
 ENTITY = re.compile("|".join(f"(?P<{k}>{p})" for k, p in PATTERNS.items()))
 #: What every text with an entity holds. Arrow's ``\b`` and ``\d`` know ASCII only, so neither is used.
 TRIGGER = rf"[\p{{Nd}}@]|AKIA|password=|token = |{'|'.join(TITLES['m'] + TITLES['f'])}"
@@ -68,13 +87,15 @@ def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
             kind = "local_phone"
         found.append((m.start(), m.end(), kind, plain))
     for m in TITLED.finditer(text):
-        at, words = m.start(3), m[3].split(" ")
-        for i, word in enumerate(words):
-            kind = "surname" if i == len(words) - 1 else "name_m" if m[1] else "name_f"
-            found.append((at, at + len(word), kind, word.lower()))
-            at += len(word) + 1
+        last = m.start(3) + len(m[3]) - len(m[3].split()[-1])
+        for word in NAME_PART.finditer(text, *m.span(3)):
+            if word[0] in PARTICLES or word[0] in MORE_PARTICLES:
+                continue
+            plain = unicodedata.normalize("NFC", word[0].lower().replace("’", "'"))
+            kind = "initial" if len(plain) == 1 else "surname" if word.start() >= last else "name_m" if m[1] else "name_f"
+            found.append((*word.span(), kind, plain))
     end = 0
-    for span in sorted(found):
+    for span in sorted(found, key=lambda x: (x[0], -x[1])):
         if span[0] >= end:
             yield span
             end = span[1]
@@ -124,7 +145,10 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         return value[:4] + draw.like(value[4:])
     if kind == "secret":
         return draw.like(value)
-    script = "cyrillic" if re.search("[а-яё]", value) else "latin"
+    script = "cyrillic" if re.search("[\u0400-\u052f]", value) else "latin"
+    if kind == "initial":
+        others = [x for x in INITIALS[script] if x != value]
+        return others[draw.below(len(others))]
     made = "".join(SYLLABLES[script][draw.below(16)] for _ in range(3 + attempt // 4))
     return made + (ENDINGS[script][kind[-1]] if kind.startswith("name_") else "")
 
@@ -136,8 +160,8 @@ def in_notation(plain: str, shown: str, kind: str) -> str:
         return "".join(next(digits) if c.isdigit() else c for c in shown)
     if kind == "email":
         return plain.upper() if shown.isupper() else plain
-    if kind in ("surname", "name_m", "name_f"):
-        return plain.upper() if shown.isupper() and len(shown) > 1 else plain.capitalize()
+    if kind in ("surname", "name_m", "name_f", "initial"):
+        return plain if shown.islower() else plain.upper() if shown.isupper() and len(shown) > 1 else plain.capitalize()
     return plain
 
 
@@ -147,11 +171,12 @@ def _suspects(texts: pa.Array) -> list[str | None]:
 
 
 def found_entities(docs: DataFrame) -> DataFrame:
-    """The distinct ``row_key, kind, value`` of all texts."""
+    """The distinct ``row_key, kind, value`` of all texts, without initials:
+    there are too few letters for each to get one of its own."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(key, kind, value) for key, text in zip(batch["row_key"].to_pylist(), _suspects(batch["text"]))
-                    if text for kind, value in sorted({e[2:] for e in entities(text)})]
+                    if text for kind, value in sorted({e[2:] for e in entities(text) if e[2] != "initial"})]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(
                 (pa.int64(), pa.string(), pa.string()))], names=["row_key", "kind", "value"])
 
