@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from callboard.llm.columns import row_key
 from callboard.llm.linking import components_by_keys, shared_keys
 from callboard.llm.store import cut
 
@@ -117,21 +118,28 @@ def within_bits(x: Column, y: Column) -> Column:
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Per document its ``fingerprint`` as 16 hex digits and ``component_id``,
     the smallest ``doc_id`` that a chain of links reaches."""
-    prints = cut(docs.select("doc_id", _fingerprints(shingle_words)("text").alias("node")))
-    nodes = cut(prints.groupBy("node").agg(F.min("doc_id").alias("first_doc")))
+    return _grouped(docs, shingle_words).select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
+
+
+def _grouped(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """``doc_id, row_key, fingerprint`` and the ``first`` row of the component: the one
+    with the smallest ``doc_id``, and of rows that share it the one with the smallest key."""
+    key = row_key(F.col("doc_id"), F.col("text"))
+    prints = cut(docs.select("doc_id", key.alias("row_key"), _fingerprints(shingle_words)("text").alias("node")))
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    nodes = cut(prints.groupBy("node").agg(F.min(row).alias("first")))
     keys = nodes.select("node", F.explode(_fuzzy_keys("node")).alias("key"))
     shared = shared_keys(keys).withColumn("mark", F.lit(None).cast("long"))
     groups = components_by_keys(shared, within_bits, close=lambda pairs: pairs)
-    linked = nodes.join(groups, "node", "left").select(
-        "node", "first_doc", F.coalesce("component", "node").alias("component"))
-    smallest = linked.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    return prints.join(linked.join(smallest, "component").select("node", "component_id"), "node").select(
-        "doc_id", F.lpad(F.lower(F.hex("node")), 16, "0").alias("fingerprint"), "component_id")
+    linked = nodes.join(groups, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))
+    firsts = linked.groupBy("component").agg(F.min("first").alias("first"))
+    return prints.join(linked.select("node", "component").join(firsts, "component").select("node", "first"), "node").select(
+        "doc_id", "row_key", F.lpad(F.lower(F.hex("node")), 16, "0").alias("fingerprint"), "first")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each component: the one with the smallest ``doc_id``.
-    Of rows that repeat this ``doc_id`` one stays; rows without a ``doc_id``
-    can't be told apart and stay only if their whole component has none."""
-    keep = near_duplicates(docs).select(F.col("component_id").alias("_keep")).distinct()
-    return docs.join(keep, docs["doc_id"].eqNullSafe(keep["_keep"]), "left_semi").dropDuplicates(["doc_id"])
+    """One document of each component: the one with the smallest ``doc_id``. Rows without
+    a ``doc_id`` come last, and unrelated rows that share one all stay."""
+    keep = _grouped(docs).select(F.col("first.row_key").alias("_key")).distinct()
+    keyed = docs.withColumn("_key", row_key(F.col("doc_id"), F.col("text")))
+    return keyed.join(keep, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
