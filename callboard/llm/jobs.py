@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callboard.llm import (decontamination, line_dedup, packing, quality, sharding, simhash, surrogates, token_files,
-                           warc)
+from callboard.llm import (decontamination, line_dedup, main_text, packing, quality, sharding, simhash, surrogates,
+                           token_files, warc)
 from callboard.session import fresh_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -76,3 +76,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "warc")
     warc.write_archive(table(spark, tables_dir, "pages"), folder)
     return warc.read_archive(spark, folder)
+
+
+def article_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.main_text(table(spark, tables_dir, "pages"))
