@@ -30,12 +30,13 @@ from callboard.operators import requests as R
 from callboard.operators import validation as V
 from callboard.plans import load as P
 from callboard.plans import tables as T
+from callboard.plans.undo import take_back
 from callboard.session import checkpoint_root, fresh_folder
-from callboard.settings import DEFAULT_DRIFT_THRESHOLD, DEFAULT_NUMBERS, FIRST_DATE, LAST_DATE
+from callboard.settings import DEFAULT_DRIFT_THRESHOLD, DEFAULT_NUMBERS, FIRST_DATE, LAST_DATE, UNDO_FROM
 from callboard.sources import landing as L
 from callboard.streaming import jobs as S
 from callboard.sources.schemas import STORED_TABLES, TABLE_KEYS
-from callboard.sources.tables import Warehouse, file_layout, read_cdr_days, read_table
+from callboard.sources.tables import Warehouse, file_layout, read_days, read_table
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -109,7 +110,7 @@ def kpi_for_date(spark, tables_dir, dates=None, numbers=DEFAULT_NUMBERS) -> Data
     if dates is None:
         dates = landing_dates(spark, tables_dir)
     _, splits, stats = board_inputs(spark, tables_dir)
-    return K.kpi_for_date(read_cdr_days(spark, tables_dir, dates), splits, stats, dates, numbers)
+    return K.kpi_for_date(read_days(spark, tables_dir, "raw_cdrs", dates), splits, stats, dates, numbers)
 
 
 def kpi_monthly_summary(spark, tables_dir, numbers=DEFAULT_NUMBERS) -> DataFrame:
@@ -408,13 +409,13 @@ def cdr_replace_day(spark, tables_dir, dates=None, now=None, warehouse=None) ->
     changed day partitions (the whole table into a new warehouse) and a
     report of the skipped dates; returns the new table."""
     wh = _warehouse(spark, tables_dir, warehouse)
-    stored = wh.read("raw_cdrs")
-    inp = _prepared(spark, tables_dir, dates, now, stored)
-    part, changed, null_changes = M.cdr_apply(
-        stored, inp.batch, inp.accepted, read_days=wh.read_cdr_days
+    wh.adopt("raw_cdrs")
+    inp = _prepared(spark, tables_dir, dates, now, wh.read("raw_cdrs"))
+    rows, changed, no_date = M.cdr_apply(
+        wh.read("raw_cdrs"), inp.batch, inp.accepted,
+        read_days=lambda days, none: wh.read_days("raw_cdrs", [*days, None] if none else days),
     )
-    whole = M.cdr_whole(stored, part, changed, null_changes)
-    P._write_cdrs(wh, stored, part, changed, null_changes, whole)
+    wh.write_days("raw_cdrs", rows, [*changed, None] if no_date else changed)
     P.report_rejected(spark, wh, inp.rejected)
     return wh.read("raw_cdrs")
 
@@ -431,17 +432,22 @@ def queue_stats_replace(spark, tables_dir, dates=None, now=None, warehouse=None)
     """Replace each reloaded queue's statistics of the day with its latest
     usable landed report (weekly rows starting that day go too)."""
     wh = _warehouse(spark, tables_dir, warehouse)
+    wh.adopt("raw_queue_stats")
     stats_rows, _ = _queue_rows(spark, tables_dir, dates, now)
-    wh.write("raw_queue_stats", M.queue_stats_replace(wh.read("raw_queue_stats"), stats_rows))
+    days = P.days_of(stats_rows, "date_start")
+    new = M.queue_stats_replace(wh.read_days("raw_queue_stats", days), stats_rows)
+    wh.write_days("raw_queue_stats", new, days)
     return wh.read("raw_queue_stats")
 
 
 def queue_splits_upsert(spark, tables_dir, dates=None, now=None, warehouse=None) -> DataFrame:
     """Upsert day-grain volumes from the latest usable split reports."""
     wh = _warehouse(spark, tables_dir, warehouse)
-    _, split_rows = _queue_rows(spark, tables_dir, dates, now)
-    new = M.queue_splits_upsert(wh.read("raw_queue_splits"), M.split_writes(split_rows))
-    wh.write("raw_queue_splits", new)
+    wh.adopt("raw_queue_splits")
+    writes = M.split_writes(_queue_rows(spark, tables_dir, dates, now)[1])
+    days = P.days_of(writes, "interval_ts")
+    new = M.queue_splits_upsert(wh.read_days("raw_queue_splits", days), writes)
+    wh.write_days("raw_queue_splits", new, days)
     return wh.read("raw_queue_splits")
 
 
@@ -460,7 +466,7 @@ def _fresh_verdicts(spark, tables_dir, wh, dates, threshold, numbers):
     """Verdicts on the tables of the warehouse, reading only the days judged."""
     days = _all_landing_dates(spark, tables_dir, dates)
     board = K.kpi_for_date(
-        wh.read_cdr_days(days), wh.read("raw_queue_splits"), wh.read("raw_queue_stats"), days, numbers
+        wh.read_days("raw_cdrs", days), wh.read("raw_queue_splits"), wh.read("raw_queue_stats"), days, numbers
     )
     return V.validate_days(V.date_frame(spark, days), board, threshold)
 
@@ -507,6 +513,19 @@ def backfill_load(
     return P.run_load(spark, wh, days, numbers, threshold, now, point_in_time=True).verdicts
 
 
+def load_rollback(
+    spark, tables_dir, dates=None, undo_from: dt.date = UNDO_FROM, numbers=DEFAULT_NUMBERS,
+    threshold=DEFAULT_DRIFT_THRESHOLD, now=None, warehouse=None,
+) -> DataFrame:
+    """Load the landed days, then undo the loads of ``undo_from`` and later dates:
+    all stored tables go back to what they were before. Returns the stored calls."""
+    wh = _warehouse(spark, tables_dir, warehouse)
+    days = _all_landing_dates(spark, tables_dir, dates)
+    P.run_load(spark, wh, days, numbers, threshold, now, point_in_time=True)
+    take_back(wh, undo_from)
+    return wh.read("raw_cdrs")
+
+
 def tables_init(spark, tables_dir, warehouse=None, now=None) -> DataFrame:
     """Create the six tables (layout of those in ``tables_dir``) in a
     warehouse that lacks them, seed trust, and return the column layout."""

@@ -416,6 +416,20 @@ def validation_upsert(stored: DataFrame, verdicts: DataFrame) -> DataFrame:
     return j.select(*[col(c) for c in stored.columns])
 
 
+#: The columns of a judged day that only people fill.
+ENTRIES = ("explanation", "tech_approver", "ops_approver", "tech_signoff_at", "ops_signoff_at")
+
+
+def keep_entries(old: DataFrame, current: DataFrame) -> DataFrame:
+    """The judged days of ``old`` with what people have entered in ``current``.
+    A day with entries stays even if ``old`` lacks it, then without a verdict."""
+    entered = current.where(F.coalesce(*[F.col(c).cast("string") for c in ENTRIES]).isNotNull()).select(
+        "call_date", F.struct(*ENTRIES).alias("_entries"))
+    return old.join(entered, "call_date", "full_outer").select(*[
+        F.when(F.col("_entries").isNotNull(), F.col("_entries")[c]).otherwise(F.col(c)).alias(c) if c in ENTRIES else F.col(c)
+        for c in old.columns])
+
+
 def trust_seed(stored: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Add (1, 'blocked') when no row has id 1; otherwise unchanged."""
     seed = stored.sparkSession.range(1).select(

@@ -10,8 +10,9 @@
    ``cdr_id`` key intact (see ``callboard.operators.merge``).
 3. Per planned statistics and splits request, pick the latest usable fetch
    and normalise it; skipped requests leave stored rows alone.
-4. Compute the new tables set-based, judge the dates, upsert the verdicts
-   and block trust on an invariant failure, then write each table once.
+4. Keep what the load derived (``Inputs``) in the warehouse, so that it can be applied again.
+5. Compute the changed days set-based, judge the dates, upsert the verdicts
+   and block trust on an invariant failure. All tables change together or not at all.
 
 The two jobs differ only in which state a verdict reads: ``daily_load``
 judges every date on the final tables; ``backfill_load`` judges each date
@@ -25,8 +26,9 @@ import datetime as dt
 import logging
 import time
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -40,12 +42,15 @@ from callboard.operators import validation as V
 from callboard.session import checkpoint_root
 from callboard.settings import DEFAULT_DRIFT_THRESHOLD, DEFAULT_NUMBERS
 from callboard.sources import landing as L
-from callboard.sources.tables import Warehouse, conform, is_partitioned
-from callboard.sources.schemas import RAW_CDRS, TABLE_KEYS
+from callboard.sources.schemas import TABLE_KEYS
+from callboard.sources.tables import Warehouse, at_once
 
 
 log = logging.getLogger(__name__)
 
+#: The tables that a load changes.
+LOADED = ("raw_cdrs", "raw_queue_stats", "raw_queue_splits", "validation_days", "trust_state")
+
 
 class _Steps:
     """Logs the wall-clock time of each step of a load."""
@@ -76,13 +81,38 @@ class LoadInputs:
     counts: DataFrame
 
 
+@dataclass
+class Inputs:
+    """What a load applies to the tables: for each date in ascending order, the calls of its batch
+    (if ``accepted``), its queue statistics and its queue volumes."""
+
+    dates: list[dt.date]
+    accepted: list[dt.date]
+    batch: DataFrame
+    stats_rows: DataFrame
+    split_writes: DataFrame
+    folder: str
+
+
 @dataclass
 class LoadResult:
     verdicts: DataFrame
     rejected_dates: list[dt.date]
     quarantine_path: str
     counts: DataFrame
-    tables: dict[str, DataFrame] = field(default_factory=dict)
+
+
+def cut(df: DataFrame, _name: str) -> DataFrame:
+    return df.checkpoint(eager=True)
+
+
+def kept(spark: SparkSession, folder: str) -> Callable[[DataFrame, str], DataFrame]:
+    """Stores results as Parquet tables under ``folder``."""
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    return keep
 
 
 def landing_for(landing: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
@@ -116,17 +146,18 @@ def prepare_queues(
     queue_config: DataFrame,
     dates: Sequence[dt.date],
     now: dt.datetime,
+    keep: Callable[[DataFrame, str], DataFrame] = cut,
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Request plan, fetch choice, and the normalised statistics and split
     rows of the chosen fetches."""
     plan = R.ingest_plan(spark, dates, queue_config)
     requests = R.skip_failed_fetches(plan, L.fetch_choice(facts))
     chosen = requests.where(~F.col("skipped")).select("fetch_id")
-    stats_rows = N.queue_stats_normalize(
+    stats_rows = keep(N.queue_stats_normalize(
         L.stats_records(lnd).join(chosen, "fetch_id", "left_semi"), queue_config, now
-    ).checkpoint(eager=True)
+    ), "stats_rows")
     split_recs = L.plain_list_records(lnd, "splits").join(chosen, "fetch_id", "left_semi")
-    split_rows = N.queue_splits_normalize(split_recs, queue_config, now).checkpoint(eager=True)
+    split_rows = keep(N.queue_splits_normalize(split_recs, queue_config, now), "split_rows")
     return plan, requests, stats_rows, split_rows
 
 
@@ -154,7 +185,10 @@ def prepare(
     queue_config: DataFrame,
     dates: Sequence[dt.date],
     now: dt.datetime,
+    keep: Callable[[DataFrame, str], DataFrame] = cut,
 ) -> LoadInputs:
+    """Read the landed responses of ``dates``. ``keep`` stores a result under a name and returns it
+    as stored; the default is a checkpoint."""
     checkpoint_root(spark)
     step = _Steps()
     days = sorted(set(dates))
@@ -162,13 +196,14 @@ def prepare(
     facts = L.page_facts(lnd).checkpoint(eager=True)
     step("page facts")
     batch, fetches = cdr_batches(lnd, facts, now)
-    batch = batch.checkpoint(eager=True)
+    batch = keep(batch, "batch")
     step("call batches")
-    accepted, rejected = M.resolve_cdr_dates(stored_cdrs, batch)
-    step("key decisions")
-    plan, requests, stats_rows, split_rows = prepare_queues(spark, lnd, facts, queue_config, days, now)
+    (accepted, rejected), (plan, requests, stats_rows, split_rows) = at_once(
+        lambda: M.resolve_cdr_dates(stored_cdrs, batch),
+        lambda: prepare_queues(spark, lnd, facts, queue_config, days, now, keep),
+    )
     lnd.unpersist()
-    step("queue reports")
+    step("key decisions and queue reports")
     counts = ingest_counts(plan, requests, fetches, batch, split_rows, rejected)
     return LoadInputs(
         days, facts, fetches, batch, accepted, rejected, plan, requests, stats_rows, split_rows,
@@ -228,10 +263,6 @@ def ingest_counts(
     return cdr.unionByName(feeds)
 
 
-def conform_stats(rows: DataFrame) -> DataFrame:
-    return rows.drop("fetch_id")
-
-
 def run_load(
     spark: SparkSession,
     wh: Warehouse,
@@ -240,86 +271,92 @@ def run_load(
     threshold: float = DEFAULT_DRIFT_THRESHOLD,
     now: dt.datetime | None = None,
     point_in_time: bool = False,
-    source=None,
+    landing: DataFrame | None = None,
 ) -> LoadResult:
     """Load and judge ``dates``; ``point_in_time`` judges each date as it
     stood right after it loaded (backfill), else on the final tables.
 
-    ``source`` gives the stored state to load onto (default: the warehouse
-    itself). A source that keeps its own copy of ``raw_cdrs`` days
-    (``save_days``) is told which days are about to change, and the days it
-    names in ``rewrite_days()`` are rewritten as well."""
+    The landed responses come from the warehouse unless given."""
     now = now or dt.datetime.now()
-    src = source or wh
-    days = sorted(set(dates))
-    landing = src.read("api_landing")
-    inp = prepare(spark, landing, src.read("raw_cdrs"), src.read("queue_config"), days, now)
+    run = uuid.uuid4().hex
     step = _Steps()
-    quarantine_path = f"{wh.root}/_quarantine/run-{uuid.uuid4().hex}"
-    L.quarantine_from_facts(inp.facts).write.mode("errorifexists").parquet(quarantine_path)
-    step("quarantine")
-
-    extra: list = []
-    if hasattr(src, "save_days"):
-        _, changed, null_changes = M.cdr_apply(
-            src.read("raw_cdrs"), inp.batch, inp.accepted, read_days=src.read_cdr_days
-        )
-        src.save_days(list(changed) + ([None] if null_changes else []))
-        extra = src.rewrite_days()
-    stored_cdrs = src.read("raw_cdrs")
-    read_days = src.read_cdr_days
-    cdr_part, changed, null_changes = M.cdr_apply(
-        stored_cdrs, inp.batch, inp.accepted, extra, read_days=read_days
-    )
-    cdr_part = cdr_part.checkpoint(eager=True)
-    new_cdrs = M.cdr_whole(stored_cdrs, cdr_part, changed, null_changes)
-    judged_days = [d for d in days if d not in set(changed)]
-    board_cdrs = read_days(judged_days).unionByName(cdr_part)
-    new_stats = M.queue_stats_replace(src.read("raw_queue_stats"), conform_stats(inp.stats_rows))
-    writes = M.split_writes(inp.split_rows)
-    new_splits = M.queue_splits_upsert(src.read("raw_queue_splits"), writes)
-
-    date_df = V.date_frame(spark, days)
-    if point_in_time:
-        cdr_view = M.cdr_rows_at_load(read_days(days), inp.batch, inp.accepted)
-        split_view = M.splits_at_load(src.read("raw_queue_splits"), writes)
-    else:
-        cdr_view, split_view = board_cdrs, new_splits
-    board = K.kpi_for_date(cdr_view, split_view, new_stats, days, numbers)
-    verdicts = V.validate_days(date_df, board, threshold).checkpoint(eager=True)
-    step("verdicts")
-    new_validation = M.validation_upsert(src.read("validation_days"), verdicts)
-    new_trust = M.trust_block(src.read("trust_state"), verdicts, now)
-    counts_path = f"{wh.root}/_reports/ingest_counts/run-{uuid.uuid4().hex}"
-    inp.counts.write.mode("errorifexists").parquet(counts_path)
-    counts = spark.read.parquet(counts_path)
-    step("counts")
-
-    check_keys(
-        {
-            "raw_queue_stats": new_stats,
-            "raw_queue_splits": new_splits,
-            "validation_days": new_validation,
-            "trust_state": new_trust,
-        }
+    wh.adopt(*LOADED)
+    step("own tables")
+    folder = f"_loads/{run}"
+    inp = prepare(
+        spark, wh.read("api_landing") if landing is None else landing, wh.read("raw_cdrs"), wh.read("queue_config"),
+        dates, now, kept(spark, f"{wh.root}/{folder}"),
     )
-    step("key checks")
-    _write_cdrs(wh, stored_cdrs, cdr_part, changed, null_changes, new_cdrs)
-    step("write raw_cdrs")
-    report_rejected(spark, wh, inp.rejected)
-    wh.write("raw_queue_stats", new_stats)
-    wh.write("raw_queue_splits", new_splits)
-    wh.write("validation_days", new_validation)
-    wh.write("trust_state", new_trust)
-    step("write other tables")
-    return LoadResult(
-        verdicts=verdicts,
-        rejected_dates=inp.rejected,
-        quarantine_path=quarantine_path,
-        counts=counts,
-        tables={n: wh.read(n) for n in ("raw_cdrs", "raw_queue_stats", "raw_queue_splits",
-                                         "validation_days", "trust_state")},
+    quarantine = f"{wh.root}/_quarantine/run-{run}"
+    counts = f"{wh.root}/_reports/ingest_counts/run-{run}"
+    inputs = Inputs(inp.dates, inp.accepted, inp.batch, inp.stats_rows, M.split_writes(inp.split_rows), folder)
+    verdicts, *_ = at_once(
+        lambda: apply_load(wh, inputs, numbers, threshold, now, point_in_time),
+        lambda: L.quarantine_from_facts(inp.facts).write.parquet(quarantine),
+        lambda: inp.counts.write.parquet(counts),
+        lambda: report_rejected(spark, wh, inp.rejected),
     )
+    return LoadResult(verdicts, inp.rejected, quarantine, spark.read.parquet(counts))
+
+
+def apply_load(
+    wh: Warehouse,
+    inputs: Inputs,
+    numbers: Sequence[str],
+    threshold: float,
+    now: dt.datetime,
+    point_in_time: bool,
+) -> DataFrame:
+    """Change the tables and judge the dates, as one change of the warehouse.
+
+    Only the days that the load touches are read and written."""
+    step = _Steps()
+    days, batch, writes = inputs.dates, inputs.batch, inputs.split_writes
+    read_calls = lambda some, no_date=False: wh.read_days("raw_cdrs", [*some, None] if no_date else some)
+    stats_days, split_days = at_once(
+        lambda: days_of(inputs.stats_rows, "date_start"), lambda: days_of(writes, "interval_ts"))
+    touched = {"raw_queue_stats": stats_days, "raw_queue_splits": split_days}
+    before = {name: wh.read_days(name, {*days, *touched.get(name, ())}) for name in LOADED[:3]}
+    calls, changed, no_date = M.cdr_apply(before["raw_cdrs"], batch, inputs.accepted, read_days=read_calls)
+    touched["raw_cdrs"] = [*changed, None] if no_date else changed
+    new = {
+        "raw_cdrs": calls,
+        "raw_queue_stats": M.queue_stats_replace(
+            wh.read_days("raw_queue_stats", touched["raw_queue_stats"]), inputs.stats_rows.drop("fetch_id")),
+        "raw_queue_splits": M.queue_splits_upsert(wh.read_days("raw_queue_splits", touched["raw_queue_splits"]), writes),
+    }
+    with wh.changing() as change:
+        held = dict(change.moves)
+        at_once(*[partial(wh.write_days, name, new[name], touched[name]) for name in new if touched[name]])
+        step("write changed days")
+        stats, splits = (wh.read_days(n, {*days, *touched[n]}) for n in ("raw_queue_stats", "raw_queue_splits"))
+        if point_in_time:
+            board_calls = M.cdr_rows_at_load(before["raw_cdrs"], batch, inputs.accepted)
+            board_splits = M.splits_at_load(before["raw_queue_splits"], writes)
+        else:
+            board_calls, board_splits = wh.read_days("raw_cdrs", days), splits
+        board = K.kpi_for_date(board_calls, board_splits, stats, days, numbers)
+        verdicts = V.validate_days(V.date_frame(wh.spark, days), board, threshold).checkpoint(eager=True)
+        step("verdicts")
+        judged = {
+            "validation_days": M.validation_upsert(wh.read("validation_days"), verdicts),
+            "trust_state": M.trust_block(wh.read("trust_state"), verdicts, now),
+        }
+        check_keys({"raw_queue_stats": stats, "raw_queue_splits": splits, **judged})
+        step("key checks")
+        at_once(*[partial(wh.write, name, rows) for name, rows in judged.items()])
+        change.note["load"] = {
+            "dates": [str(d) for d in days], "accepted": [str(d) for d in inputs.accepted], "inputs": inputs.folder,
+            "now": now.isoformat(), "numbers": list(numbers), "threshold": threshold, "point_in_time": point_in_time,
+            "before": wh.replaced_by(change, held),
+        }
+    step("write verdicts")
+    return verdicts
+
+
+def days_of(df: DataFrame, column: str) -> list[dt.date]:
+    """The distinct dates of a column (bounded by the calendar)."""
+    return [r[0] for r in df.select(F.to_date(column)).distinct().collect()]
 
 
 class KeyViolation(ValueError):
@@ -345,17 +382,3 @@ def report_rejected(spark: SparkSession, wh: Warehouse, rejected: Sequence[dt.da
     V.date_frame(spark, rejected).select(
         F.col("call_date").alias("target_date"), F.lit("cdr_id key").alias("reason")
     ).write.mode("append").parquet(f"{wh.root}/_reports/rejected_cdr_dates")
-
-
-def _write_cdrs(wh, stored, part, changed, null_changes, whole) -> None:
-    """Overwrite only the changed day partitions of a partitioned table.
-
-    The table is written whole the first time, if its files are not yet
-    partitioned by call date, or if a changed day is left with no rows, which a partition
-    overwrite cannot empty. Calls without a start time are a partition too."""
-    if is_partitioned(wh.spark, wh.root):
-        left = {r[0] for r in part.select(F.to_date("start_time")).distinct().collect()}
-        if set(changed) | ({None} if null_changes else set()) <= left:
-            wh.write_cdr_days(part.select(*[f.name for f in RAW_CDRS.fields]))
-            return
-    wh.write("raw_cdrs", conform(whole, RAW_CDRS))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +15,9 @@ from callboard.operators import normalize as N
 from callboard.sources import landing as L
 from callboard.sources.schemas import STORED_TABLES
 from callboard.sources.tables import (
-    MAX_RECORDS_PER_FILE,
-    PARTITION_COLUMN,
     PARTITION_DATES,
     Warehouse,
     file_layout,
-    remove_own,
     table_path,
     try_read_table,
 )
@@ -47,13 +44,14 @@ def tables_init(
     row per table and column with its Spark SQL type name."""
     layouts = layouts or STORED_TABLES
     wh = Warehouse(spark, warehouse)
-    for name, schema in layouts.items():
-        if try_read_table(spark, warehouse, name) is None:
-            rows = spark.createDataFrame([], schema)
-            if name == "trust_state":
-                seed = M.trust_seed(spark.createDataFrame([], STORED_TABLES[name]), now)
-                rows = rows.unionByName(seed, allowMissingColumns=True).select(*rows.columns)
-            rows.write.parquet(table_path(warehouse, name))
+    with wh.changing():
+        for name, schema in layouts.items():
+            if try_read_table(spark, warehouse, name) is None:
+                rows = spark.createDataFrame([], schema)
+                if name == "trust_state":
+                    seed = M.trust_seed(spark.createDataFrame([], STORED_TABLES[name]), now)
+                    rows = rows.unionByName(seed, allowMissingColumns=True).select(*rows.columns)
+                wh.write(name, rows, as_given=True)
     trust = wh.read("trust_state")
     if trust.where(F.col("id") == 1).limit(1).count() == 0:
         wh.write("trust_state", M.trust_seed(trust, now))
@@ -73,45 +71,28 @@ def _contents(df: DataFrame) -> tuple:
     return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first())
 
 
-def _write_by_date(df: DataFrame, path: str, mode: str, empty: bool) -> None:
-    """A table without rows has no partition to keep its columns in, so it is one plain file."""
-    by = [] if empty else [PARTITION_COLUMN]
-    df.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*by).parquet(path)
-
-
 def tables_compact(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Rewrite the call and queue tables into a folder per date with few files
     each, and count what each partition holds.
 
     Rows are regrouped by date before the write; large dates are split over several
-    tasks. A table that the warehouse already has is first written
-    beside it, compared, and only then replaced; should the replacement be cut off, the
-    copy is still under ``_staging``. Rows without a date have a partition of their own."""
-    counts = None
-    for name, column in PARTITION_DATES.items():
-        own = try_read_table(spark, wh.root, name) is not None
-        root = wh.root if own or wh.seed is None else wh.seed
-        layout = file_layout(spark, root, name)
-        dated = T.StructType([*layout.fields, T.StructField(PARTITION_COLUMN, T.DateType())])
-        old = spark.read.parquet(table_path(root, name)).select(*layout.names)
-        before = _contents(old)
-        empty = before[0] == 0
-        target = table_path(wh.root, name)
-        new = f"{wh.root}/_staging/{name}-{uuid.uuid4().hex}" if own else target
-        _write_by_date(
-            old.withColumn(PARTITION_COLUMN, F.to_date(column)).hint("rebalance", PARTITION_COLUMN),
-            new, "errorifexists", empty)
-        rows = spark.read.schema(dated).parquet(new)
-        if _contents(rows.select(*layout.names)) != before:
-            raise RowsDiffer(f"{new} does not hold the rows of {name}")
-        if own:
-            _write_by_date(rows, target, "overwrite", empty)
-            remove_own(spark, new)
-        part = spark.read.schema(dated).parquet(target).groupBy(
-            F.lit(name).alias("table_name"), F.col(PARTITION_COLUMN).alias("partition_date")
+    tasks. Each new table is compared with the old one before it replaces it. Rows without
+    a date have a partition of their own. Loads keep this form."""
+    names = ("raw_cdrs", "raw_queue_stats", "raw_queue_splits")
+    with wh.changing():
+        for name in names:
+            root = wh.home(name)
+            old = spark.read.parquet(table_path(root, name)).select(*file_layout(spark, root, name).names)
+            new = spark.read.schema(old.schema).parquet(f"{wh.root}/{wh.write(name, old, as_given=True)}")
+            if _contents(new.select(*old.columns)) != _contents(old):
+                raise RowsDiffer(f"the new copy of {name} does not hold the rows of the old one")
+    counts = [
+        spark.read.parquet(table_path(wh.root, name)).groupBy(
+            F.lit(name).alias("table_name"), F.to_date(PARTITION_DATES[name]).alias("partition_date")
         ).agg(F.count(F.lit(1)).alias("row_count"), F.max("ingested_at").alias("last_ingested_at"))
-        counts = part if counts is None else counts.unionByName(part)
-    return counts
+        for name in names
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def queue_bootstrap(

@@ -20,3 +20,6 @@ ROUTED_LABELS: tuple[str, ...] = ("english", "french", "ai")
 # The dates judged when none are given, both included.
 FIRST_DATE = dt.date(2025, 1, 1)
 LAST_DATE = dt.date(2025, 4, 30)
+
+# Loads of this date and later ones are undone when no date is given.
+UNDO_FROM = dt.date(2025, 4, 20)

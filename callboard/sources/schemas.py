@@ -97,6 +97,21 @@ API_LANDING = _struct(
 
 CDR_CALLERS = _struct(("cdr_id", S), ("caller_number", S))
 
+# The verdicts of a continuous load, one row per loaded date.
+DAY_VERDICTS = _struct(
+    ("call_date", DT), ("has_data", B), ("invariant_pass", B), ("drift_pct", D), ("drift_status", S), ("evidence", S),
+    ("final_decision", S),
+)
+
+# What the landing health stream keeps: distinct pages, and their summary.
+LANDED_PAGES = _struct(
+    ("fetch_id", L), ("page_no", I), ("endpoint", S), ("target_date", DT), ("reason", S), ("copies", L), ("last_fetched_at", TS)
+)
+LANDING_HEALTH = _struct(
+    ("endpoint", S), ("target_date", DT), ("rows", L), ("pages", L), ("duplicate_rows", L), ("bad_pages", L), ("fetches", L),
+    ("last_fetched_at", TS),
+)
+
 # The six stored tables, in creation order, with their keys.
 STORED_TABLES: dict[str, T.StructType] = {
     "raw_cdrs": RAW_CDRS,
@@ -120,4 +135,7 @@ ALL_TABLES: dict[str, T.StructType] = {
     **STORED_TABLES,
     "api_landing": API_LANDING,
     "cdr_callers": CDR_CALLERS,
+    "day_verdicts": DAY_VERDICTS,
+    "landed_pages": LANDED_PAGES,
+    "landing_health": LANDING_HEALTH,
 }

@@ -1,126 +1,110 @@
 """Reading and writing stored tables.
 
 A table named ``t`` lives at ``<root>/t.parquet``: a single Parquet file or
-a folder of them. ``raw_cdrs`` written by this package is a folder
-partitioned by ``call_date`` (the date of ``start_time``), so a day reload
-rewrites only the partitions it changes.
+a folder of them. The call and queue tables written by this package are folders
+partitioned by ``call_date`` (see ``PARTITION_DATES``), so a load rewrites only the days it changes.
 
 A :class:`Warehouse` writes into ``root`` and reads a table from ``root``
 when it is there, else from an optional read-only ``seed`` folder. With
-``seed`` unset (or equal to ``root``) the tables are updated in place.
+``seed`` unset (or equal to ``root``) the tables are updated in place. Several tables can
+be changed together, and an interrupted write leaves all of them as they were
+(see ``callboard.sources.changes``).
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from callboard.sources import changes as CH
 from callboard.sources.schemas import ALL_TABLES
 
 PARTITION_COLUMN = "call_date"
 
 #: The column whose date a row's partition is, for tables that can be partitioned.
-PARTITION_DATES = {"raw_cdrs": "start_time", "raw_queue_stats": "date_start", "raw_queue_splits": "interval_ts"}
+PARTITION_DATES = {"raw_cdrs": "start_time", "raw_queue_stats": "date_start", "raw_queue_splits": "interval_ts",
+                   "landed_pages": "target_date"}
 
-# Day partitions are written by the tasks that hold their rows, sorted by day
-# within each task: no shuffle, and a day holding a third of all calls is
-# spread over many tasks instead of landing on one. Files are capped in rows.
+# Rows are regrouped by day before they are written, which gives few files per day.
+# Spark splits a day that holds a large part of all rows over several tasks. Files are capped in rows.
 MAX_RECORDS_PER_FILE = 5_000_000
 
-
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder that this run wrote itself (a staging copy or a
-    snapshot already copied to its final place), through the Hadoop file
-    system of the session. Never called on a path given by a caller."""
-    try:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-    except AttributeError:
-        return
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(conf).delete(p, True)
+#: The folder of rows without a date.
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+DAY_FOLDER = f"{PARTITION_COLUMN}="
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def declared(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with the declared columns of table ``name``, in their order."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ALL_TABLES[name].fields])
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` under ``root`` with its declared schema, in
     declared column order. Raises ``AnalysisException`` when absent."""
-    schema = ALL_TABLES[name]
-    df = spark.read.schema(schema).parquet(table_path(root, name))
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def read_cdr_days(
-    spark: SparkSession, root: str, days, with_null: bool = False
-) -> DataFrame:
-    """Stored calls starting on ``days`` (and with no start time when
-    ``with_null``). On a table partitioned by ``call_date`` the filter is a
-    partition filter, so only those day folders are read; on a single file
-    a start-time range reaches the scan first."""
-    import datetime as dt
-
-    schema = ALL_TABLES["raw_cdrs"]
-    df = spark.read.schema(schema).parquet(table_path(root, "raw_cdrs"))
-    lits = [F.lit(d) for d in sorted({d for d in days if d is not None})]
+    CH.settle(spark, root)
+    return declared(spark.read.schema(ALL_TABLES[name]).parquet(table_path(root, name)), name)
+
+
+def on_days(date: Column, days: Iterable[dt.date | None]) -> Column:
+    """Whether a date is one of ``days``, where None stands for a missing date."""
+    days = set(days)
+    found = date.isin([F.lit(d) for d in sorted(days - {None})]) if days - {None} else F.lit(False)
+    return F.coalesce(found, F.lit(False)) | date.isNull() if None in days else found
+
+
+def read_days(spark: SparkSession, root: str, name: str, days: Iterable[dt.date | None]) -> DataFrame:
+    """Stored rows of the given days (None: without a date). On a table
+    partitioned by ``call_date`` the filter is a partition filter, so only those day folders are read; on
+    plain files a range of the date column reaches the scan first."""
+    CH.settle(spark, root)
+    df = spark.read.schema(ALL_TABLES[name]).parquet(table_path(root, name))
+    days = set(days)
     if PARTITION_COLUMN in df.columns:
-        cond = F.col(PARTITION_COLUMN).isin(lits) if lits else F.lit(False)
-        if with_null:
-            cond = cond | F.col(PARTITION_COLUMN).isNull()
-    else:
-        day = F.to_date("start_time")
-        cond = day.isin(lits) if lits else F.lit(False)
-        if lits:
-            ds = sorted({d for d in days if d is not None})
-            lo = F.lit(dt.datetime.combine(ds[0], dt.time())).cast("timestamp_ntz")
-            hi = F.lit(dt.datetime.combine(ds[-1] + dt.timedelta(days=1), dt.time())).cast(
-                "timestamp_ntz"
-            )
-            cond = ((F.col("start_time") >= lo) & (F.col("start_time") < hi)) & cond
-        if with_null:
-            cond = cond | F.col("start_time").isNull()
-    return df.where(cond).select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    )
+        return declared(df.where(on_days(F.col(PARTITION_COLUMN), days)), name)
+    column = PARTITION_DATES[name]
+    found = on_days(F.to_date(column), days)
+    if days and None not in days:
+        kind = ALL_TABLES[name][column].dataType
+        first, end = (F.lit(d).cast(kind) for d in (min(days), max(days) + dt.timedelta(days=1)))
+        found = (F.col(column) >= first) & (F.col(column) < end) & found
+    return declared(df.where(found), name)
 
 
 def file_layout(spark: SparkSession, root: str, name: str) -> T.StructType:
     """The columns that the files of a table have, without its partition column."""
+    CH.settle(spark, root)
     fields = spark.read.parquet(table_path(root, name)).schema.fields
     return T.StructType([f for f in fields if f.name != PARTITION_COLUMN or name not in PARTITION_DATES])
 
 
-def is_partitioned(spark: SparkSession, root: str) -> bool:
-    """Whether the stored calls are in a folder for each call date."""
-    if try_read_table(spark, root, "raw_cdrs") is None:
-        return False
-    return PARTITION_COLUMN in spark.read.parquet(table_path(root, "raw_cdrs")).columns
-
-
 def try_read_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     try:
-        df = read_table(spark, root, name)
-        df.schema  # resolves the path
-        return df
+        return read_table(spark, root, name)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        if "PATH_NOT_FOUND" in str(err):
             return None
         raise
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select and cast ``df`` to exactly the columns of ``schema``."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def cdr_day(start_time_col: str = "start_time"):
-    return F.to_date(F.col(start_time_col)).alias(PARTITION_COLUMN)
+def at_once(*steps: Callable[[], object]) -> list:
+    """Run steps that don't depend on each other at the same time, and return their results.
+    Small Spark jobs spend most of their time waiting, so this shortens a load."""
+    with ThreadPoolExecutor() as pool:
+        return [f.result() for f in [pool.submit(step) for step in steps]]
 
 
 class Warehouse:
@@ -130,83 +114,140 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed.rstrip("/") if seed and seed.rstrip("/") != self.root else None
-        self._written: set[str] = set()
-        self._staged: list[str] = []
+        self.folders = CH.Folders(spark, self.root)
+        self.change: CH.Change | None = None
+
+    def home(self, name: str) -> str:
+        """The folder that holds the table: ``root``, or else ``seed``."""
+        return self.root if self.seed is None or self.folders.exists(f"{name}.parquet") else self.seed
+
+    def _pending(self, name: str) -> dict[dt.date | str | None, str | None]:
+        """The new folders of a table in the current change, by day, or under ``"all"``."""
+        place = f"{name}.parquet"
+        moves = self.change.moves if self.change else {}
+        days = {p.rpartition("=")[2]: s for p, s in moves.items() if p.startswith(f"{place}/")}
+        found = {None if d == NO_DATE else dt.date.fromisoformat(d): s for d, s in days.items()}
+        return {"all": moves[place]} if place in moves else found
+
+    def _staged(self, name: str, sources: Iterable[str | None]) -> DataFrame:
+        paths = [f"{self.root}/{s}" for s in sources if s is not None]
+        schema = ALL_TABLES[name]
+        return declared(self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema), name)
 
     def read(self, name: str) -> DataFrame:
-        if name in self._written or self.seed is None:
-            return read_table(self.spark, self.root, name)
-        df = try_read_table(self.spark, self.root, name)
-        if df is not None:
-            return df
-        return read_table(self.spark, self.seed, name)
-
-    def read_cdr_days(self, days, with_null: bool = False) -> DataFrame:
-        """Stored calls of the given start days, reading only those days."""
-        if "raw_cdrs" in self._written or self.seed is None:
-            return read_cdr_days(self.spark, self.root, days, with_null)
-        if try_read_table(self.spark, self.root, "raw_cdrs") is not None:
-            return read_cdr_days(self.spark, self.root, days, with_null)
-        return read_cdr_days(self.spark, self.seed, days, with_null)
-
-    def _stage(self, df: DataFrame, name: str) -> DataFrame:
-        """Materialise ``df`` in a new folder of the warehouse, so that the
-        final write never reads the files it replaces and a lost executor
-        recomputes from the staged copy rather than from the whole lineage.
-        The folder is removed once the final write is done."""
-        staged = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(staged)
-        self._staged.append(staged)
-        return self.spark.read.schema(df.schema).parquet(staged)
-
-    def _drop_staged(self) -> None:
-        while self._staged:
-            remove_own(self.spark, self._staged.pop())
-
-    def write(self, name: str, df: DataFrame) -> None:
-        """Replace table ``name`` with ``df`` (a new snapshot of a small
-        table, or the whole of ``raw_cdrs`` partitioned by call date).
-
-        When the table already lives in the warehouse, ``df`` may read it, so
-        the new contents are staged first; a table written for the first
-        time is written straight from ``df``."""
-        schema = ALL_TABLES[name]
-        out = conform(df, schema)
-        in_place = name in self._written or try_read_table(self.spark, self.root, name) is not None
-        staged = self._stage(out, name) if in_place else out
-        writer = staged.write.mode("overwrite")
-        if name == "raw_cdrs":
-            staged = staged.withColumn(PARTITION_COLUMN, cdr_day())
-            writer = (
-                staged.sortWithinPartitions(PARTITION_COLUMN)
-                .write.mode("overwrite")
-                .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-                .partitionBy(PARTITION_COLUMN)
-            )
-        writer.parquet(table_path(self.root, name))
-        self._written.add(name)
-        self._drop_staged()
-
-    def write_cdr_days(self, changed_rows: DataFrame) -> None:
-        """Overwrite only the ``raw_cdrs`` day partitions present in
-        ``changed_rows``, which must hold the complete new contents of each
-        of those days. Falls back to a full write when the table does not
-        exist in the warehouse yet."""
-        if "raw_cdrs" not in self._written and (
-            try_read_table(self.spark, self.root, "raw_cdrs") is None
-        ):
-            raise ValueError("raw_cdrs is not in the warehouse yet; use write()")
-        out = conform(changed_rows, ALL_TABLES["raw_cdrs"]).withColumn(
-            PARTITION_COLUMN, cdr_day()
-        )
-        staged = self._stage(out, "raw_cdrs-days")
+        """The rows of a table. Within a change, these are its new rows."""
+        new = self._pending(name)
+        if "all" in new:
+            return self._staged(name, new.values())
+        CH.settle(self.spark, self.root)
+        rows = read_table(self.spark, self.home(name), name)
+        if new:
+            rows = rows.where(~on_days(F.to_date(PARTITION_DATES[name]), new)).unionByName(self._staged(name, new.values()))
+        return rows
+
+    def read_days(self, name: str, days: Iterable[dt.date | None]) -> DataFrame:
+        """Rows of the given days (None: without a date), reading only those days."""
+        new = self._pending(name)
+        if "all" in new:
+            return self._staged(name, new.values()).where(on_days(F.to_date(PARTITION_DATES[name]), days))
+        CH.settle(self.spark, self.root)
+        rows = read_days(self.spark, self.home(name), name, set(days) - set(new))
+        if set(days) & set(new):
+            rows = rows.unionByName(self._staged(name, [new[d] for d in set(days) & set(new)]))
+        return rows
+
+    @contextmanager
+    def changing(self, **note) -> Iterator[CH.Change]:
+        """Writes within this context take effect together at its end, or
+        not at all if it fails. ``note`` is kept with the change."""
+        if self.change:
+            self.change.note |= note
+            yield self.change
+            return
+        CH.settle(self.spark, self.root)
+        change = self.change = CH.new_change(self.folders, note)
+        try:
+            yield change
+        except BaseException:
+            self.folders.remove_own(change.staging)
+            raise
+        finally:
+            self.change = None
+        if change.moves:
+            CH.publish(self.folders, change)
+
+    def replaced_by(self, change: CH.Change, held: dict[str, str | None]) -> dict[str, str | None]:
+        """For each place that a change fills anew, the folder that will hold its old rows, or
+        None. ``held`` are the folders that the change was to put there before."""
+        return {
+            place: held[place] if place in held
+            else f"_replaced/{change.name}/{place}" if self.folders.exists(place) else None
+            for place, source in change.moves.items() if place not in held or held[place] != source
+        }
+
+    def _write_by_day(self, rows: DataFrame, name: str, folder: str) -> None:
         (
-            staged.sortWithinPartitions(PARTITION_COLUMN)
-            .write.mode("overwrite")
-            .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION_COLUMN)
-            .parquet(table_path(self.root, "raw_cdrs"))
+            rows.withColumn(PARTITION_COLUMN, F.to_date(PARTITION_DATES[name])).hint("rebalance", PARTITION_COLUMN)
+            .write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(PARTITION_COLUMN)
+            .parquet(f"{self.root}/{folder}")
         )
-        self._written.add("raw_cdrs")
-        self._drop_staged()
+
+    def _new_folder(self, name: str) -> str:
+        return f"{self.change.staging}/{uuid.uuid4().hex[:8]}-{name}"
+
+    def write(self, name: str, df: DataFrame, as_given: bool = False) -> str:
+        """Replace table ``name`` with ``df``, which may read it. The table gets its declared
+        columns, or with ``as_given`` those of ``df``. Returns the new folder, below the root."""
+        place = f"{name}.parquet"
+        rows = df if as_given else declared(df, name)
+        with self.changing() as change:
+            folder = self._new_folder(name)
+            if name in PARTITION_DATES:
+                self._write_by_day(rows, name, folder)
+            if not any(DAY_FOLDER in n for n in self.folders.names(folder)):  # a table without rows is a plain file
+                folder = self._new_folder(name)
+                rows.write.parquet(f"{self.root}/{folder}")
+            for day in [p for p in list(change.moves) if p.startswith(f"{place}/")]:
+                del change.moves[day]
+            change.moves[place] = folder
+        return folder
+
+    def write_days(self, name: str, df: DataFrame, days: Iterable[dt.date | None]) -> None:
+        """Replace the rows of ``days`` (None: without a date) with ``df``, which
+        holds all their new rows and no others. Other days keep their files. The warehouse must have
+        the table by day already, see ``adopt``."""
+        if not self.is_by_day(name) or "all" in self._pending(name):  # it has no rows yet, or all are new
+            others = self.read(name).where(~on_days(F.to_date(PARTITION_DATES[name]), days))
+            self.write(name, others.unionByName(declared(df, name)))
+            return
+        with self.changing() as change:
+            folder = self._new_folder(name)
+            self._write_by_day(declared(df, name), name, folder)
+            written = {n for n in self.folders.names(folder) if n.startswith(DAY_FOLDER)}
+            wanted = {f"{DAY_FOLDER}{NO_DATE if d is None else d}" for d in days}
+            if written - wanted:
+                raise ValueError(f"{name} has rows of other days than those to replace: {sorted(written - wanted)}")
+            for day in wanted:
+                change.moves[f"{name}.parquet/{day}"] = f"{folder}/{day}" if day in written else None
+
+    def is_by_day(self, name: str) -> bool:
+        """Whether the warehouse has the table as a folder for each day."""
+        return any(n.startswith(DAY_FOLDER) for n in self.folders.names(f"{name}.parquet"))
+
+    def create(self, *names: str) -> None:
+        """Make sure that the tables are there, without rows if they are new."""
+        for name in names:
+            if not self.folders.exists(f"{name}.parquet"):
+                self.write(name, self.spark.createDataFrame([], ALL_TABLES[name]))
+
+    def adopt(self, *names: str) -> None:
+        """Give the warehouse its own copy of those tables that it lacks or has not by day yet.
+        Their rows stay the same. Call it before the change that writes them."""
+        lacking = [n for n in names if not (
+            self.is_by_day(n) if n in PARTITION_DATES else self.folders.exists(f"{n}.parquet"))]
+        if lacking:
+            with self.changing():
+                at_once(*[partial(self._copy, name) for name in lacking])
+
+    def _copy(self, name: str) -> None:
+        self.write(name, self.read(name))

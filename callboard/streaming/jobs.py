@@ -27,10 +27,12 @@ from callboard.functions import pct, rnd
 from callboard.operators import calls as C
 from callboard.operators import queues as Q
 from callboard.plans import load as P
+from callboard.plans.undo import take_back
+from callboard.session import checkpoint_root
 from callboard.settings import DEFAULT_DRIFT_THRESHOLD, DEFAULT_NUMBERS
 from callboard.sources import landing as L
-from callboard.sources.schemas import ALL_TABLES, API_LANDING, STORED_TABLES
-from callboard.sources.tables import Warehouse, read_table, remove_own, try_read_table
+from callboard.sources.schemas import ALL_TABLES
+from callboard.sources.tables import Warehouse, on_days, read_table, try_read_table
 
 
 log = logging.getLogger(__name__)
@@ -235,9 +237,9 @@ def landing_health_stream(
     unusable pages, fetch attempts and the last fetch time.
 
     The stream is aggregated per landed page (update mode), so a copy landing
-    late only raises that page's copy count. Each trigger upserts the
-    changed pages into a compact page table and recomputes the summary of
-    the groups they belong to."""
+    late only raises that page's copy count. ``output`` is a warehouse with two tables: the distinct
+    pages by target date, of which a trigger rewrites only the dates that got pages, and the summary. Both
+    change together."""
     p = L.parsed(landing)
     pages = p.select(
         "fetch_id", "page_no", "endpoint", "target_date", L.page_reason().alias("reason"), "fetched_at"
@@ -248,28 +250,18 @@ def landing_health_stream(
         F.count(F.lit(1)).alias("copies"),
         F.max("fetched_at").alias("last_fetched_at"),
     )
-    pages_path = f"{output}/_pages"
-    summary_path = f"{output}/summary"
     spark = landing.sparkSession
+    wh = Warehouse(spark, output)
+    checkpoint_root(spark)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        changed_path = f"{output}/_changed/v={batch_id}"
-        batch.write.mode("overwrite").parquet(changed_path)
-        batch = spark.read.parquet(changed_path)
-        old = _read_or_none(spark, f"{pages_path}/current")
-        new_pages = batch if old is None else old.join(
-            batch.select("fetch_id", "page_no"), ["fetch_id", "page_no"], "left_anti"
-        ).unionByName(batch)
-        snap = f"{pages_path}/v={batch_id}"
-        new_pages.write.mode("overwrite").parquet(snap)
-        current = spark.read.parquet(snap)
-        current.write.mode("overwrite").parquet(f"{pages_path}/current")
-        groups = batch.select("endpoint", "target_date").distinct()
-        fresh = (
-            current.join(groups, [current.endpoint.eqNullSafe(groups.endpoint),
-                                  current.target_date.eqNullSafe(groups.target_date)], "left_semi")
-            .groupBy("endpoint", "target_date")
-            .agg(
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        wh.create("landed_pages", "landing_health")
+        batch = batch.checkpoint()
+        days = [r[0] for r in batch.select("target_date").distinct().collect()]
+        old = wh.read_days("landed_pages", days).join(batch, ["fetch_id", "page_no"], "left_anti")
+        with wh.changing():
+            wh.write_days("landed_pages", old.unionByName(batch), days)
+            fresh = wh.read_days("landed_pages", days).groupBy("endpoint", "target_date").agg(
                 F.sum("copies").cast("bigint").alias("rows"),
                 F.count(F.lit(1)).alias("pages"),
                 (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("duplicate_rows"),
@@ -277,169 +269,19 @@ def landing_health_stream(
                 F.countDistinct("fetch_id").alias("fetches"),
                 F.max("last_fetched_at").alias("last_fetched_at"),
             )
-        )
-        old_summary = _read_or_none(spark, f"{summary_path}/current")
-        if old_summary is not None:
-            kept = old_summary.join(
-                groups,
-                [old_summary.endpoint.eqNullSafe(groups.endpoint),
-                 old_summary.target_date.eqNullSafe(groups.target_date)],
-                "left_anti",
-            )
-            fresh = kept.unionByName(fresh)
-        out = f"{summary_path}/v={batch_id}"
-        fresh.write.mode("overwrite").parquet(out)
-        spark.read.parquet(out).write.mode("overwrite").parquet(f"{summary_path}/current")
-        for own in (out, snap, changed_path):
-            remove_own(spark, own)
+            others = wh.read("landing_health").where(~on_days(F.col("target_date"), days))
+            wh.write("landing_health", others.unionByName(fresh))
 
     return _start(pages, write, checkpoint, "update", trigger)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-        df.schema  # resolves the path now, so a missing folder is reported here
-        return df
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
 def landing_health_result(output: str, spark: SparkSession) -> DataFrame:
-    return spark.read.parquet(f"{output}/summary/current")
+    return read_table(spark, output, "landing_health")
 
 
 # --- Incremental load ----------------------------------------------------------------
 
 
-class _BaseView:
-    """Tables as they stood when the stream started, for re-running the
-    load over every date seen so far in date order.
-
-    Small tables are copied once; ``raw_cdrs`` day partitions are saved the
-    first time a load is about to change them, so the copy is bounded by the
-    days the landing covers, not by the size of the table."""
-
-    def __init__(self, wh: Warehouse):
-        self.wh = wh
-        self.root = f"{wh.root}/_stream/base"
-        self.spark = wh.spark
-
-    def ensure_small_tables(self) -> None:
-        for name in STORED_TABLES:
-            if name == "raw_cdrs":
-                continue
-            if try_read_table(self.spark, self.root, name) is None:
-                self.wh.read(name).write.mode("overwrite").parquet(f"{self.root}/{name}.parquet")
-
-    def _trust(self) -> DataFrame:
-        """The trust row as at the start, or as people have changed it since
-        the last load."""
-        now, last = self.wh.read("trust_state"), _read_or_none(self.spark, f"{self.root}/trust_written")
-        untouched = last is not None and sorted(map(str, now.collect())) == sorted(map(str, last.collect()))
-        return read_table(self.spark, self.root, "trust_state") if untouched else now
-
-    def remember_trust(self) -> None:
-        self.wh.read("trust_state").write.mode("overwrite").parquet(f"{self.root}/trust_written")
-
-    def saved_days(self) -> DataFrame | None:
-        return _read_or_none(self.spark, f"{self.root}/saved_days")
-
-    def read(self, name: str) -> DataFrame:
-        if name == "api_landing":
-            return read_table(self.spark, f"{self.wh.root}/_stream", "api_landing")
-        if name in ("validation_days", "queue_config"):
-            return self.wh.read(name)  # people's entries since the start must stay
-        if name == "trust_state":
-            return self._trust()
-        if name != "raw_cdrs":
-            return read_table(self.spark, self.root, name)
-        current = self.wh.read("raw_cdrs")
-        saved = self.saved_days()
-        if saved is None:
-            return current
-        days = saved.select(F.col("day").alias("_d"))
-        day = F.to_date("start_time")
-        live = current.join(days, day.eqNullSafe(days._d), "left_anti")
-        base = try_read_table(self.spark, self.root, "raw_cdrs")
-        return live if base is None else live.unionByName(base)
-
-    def read_cdr_days(self, days, with_null: bool = False) -> DataFrame:
-        """Start-of-stream calls of the given days: saved days from the
-        copy, other days from the current table (they never changed)."""
-        saved = self.saved_day_list()
-        want = [d for d in days if d is not None]
-        live_days = [d for d in want if d not in saved]
-        base_days = [d for d in want if d in saved]
-        live_null = with_null and None not in saved
-        base_null = with_null and None in saved
-        live = self.wh.read_cdr_days(live_days, live_null)
-        if try_read_table(self.spark, self.root, "raw_cdrs") is None:
-            return live
-        base = read_table(self.spark, self.root, "raw_cdrs")
-        day = F.to_date("start_time")
-        lits = [F.lit(d) for d in base_days]
-        cond = day.isin(lits) if lits else F.lit(False)
-        if base_null:
-            cond = cond | F.col("start_time").isNull()
-        return live.unionByName(base.where(cond))
-
-    def saved_day_list(self) -> list[dt.date | None]:
-        saved = self.saved_days()
-        return [] if saved is None else sorted(
-            {r[0] for r in saved.collect()}, key=lambda d: (d is None, d)
-        )
-
-    def rewrite_days(self) -> list[dt.date | None]:
-        """Re-running from the start, every day changed so far is rewritten
-        (a day a re-run no longer changes goes back to its saved rows)."""
-        return self.saved_day_list()
-
-    def save_days(self, days: list[dt.date | None]) -> None:
-        """Copy the current rows of ``days`` (not saved before) into the base."""
-        saved = self.saved_days()
-        have = set() if saved is None else {r[0] for r in saved.collect()}
-        todo = [d for d in days if d not in have]
-        if not todo:
-            return
-        day = F.to_date("start_time")
-        lits = [F.lit(d) for d in todo if d is not None]
-        cond = day.isin(lits) if lits else F.lit(False)
-        if None in todo:
-            cond = cond | F.col("start_time").isNull()
-        rows = self.wh.read("raw_cdrs").where(cond)
-        rows.write.mode("append").parquet(f"{self.root}/raw_cdrs.parquet")
-        schema = T.StructType([T.StructField("day", T.DateType(), True)])
-        self.spark.createDataFrame([(d,) for d in todo], schema).write.mode("append").parquet(
-            f"{self.root}/saved_days"
-        )
-
-
-class _LiveView:
-    """The current tables, for loading dates later than all loaded so far;
-    days about to change are still saved to the start-of-stream copy."""
-
-    def __init__(self, wh: Warehouse, base: _BaseView):
-        self.wh = wh
-        self.base = base
-
-    def read(self, name: str) -> DataFrame:
-        if name == "api_landing":
-            return self.base.read("api_landing")
-        return self.wh.read(name)
-
-    def save_days(self, days: list[dt.date | None]) -> None:
-        self.base.save_days(days)
-
-    def read_cdr_days(self, days, with_null: bool = False) -> DataFrame:
-        return self.wh.read_cdr_days(days, with_null)
-
-    def rewrite_days(self) -> list[dt.date | None]:
-        return []
-
-
 def incremental_ingest(
     spark: SparkSession,
     landing: DataFrame,
@@ -452,53 +294,30 @@ def incremental_ingest(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Run the daily load continuously over landed responses read as a
-    stream. Each trigger appends its rows to the warehouse's landing store.
-
-    * When every date of the trigger is later than all dates loaded so far,
-      only those dates are loaded, onto the current tables: that continues
-      the ascending sequence, so the cost does not grow with history.
-    * Otherwise (a late page for a loaded date, or dates out of order) the
-      load re-runs in date order over every date seen, from the tables as
-      they were when the stream started.
+    stream. Each trigger appends its rows to the warehouse's landing store, takes the tables back to what they
+    were before the earliest of its dates was loaded, and loads from that date on. Usually that is a new date, and
+    there is nothing to take back. A late page costs a reload of its date and the later ones.
 
     Pages of one fetch may arrive in different triggers; completeness is
     judged on all pages seen. Once everything is consumed the tables and
-    verdicts equal a backfill over all landed dates."""
+    verdicts equal a backfill over all landed dates. A trigger that runs again after a stop undoes
+    its own load first."""
     wh = Warehouse(spark, warehouse, seed=seed)
-    base = _BaseView(wh)
-    store = f"{warehouse}/_stream/api_landing.parquet"
+    store = f"{wh.root}/_stream/api_landing.parquet"
     rows = landing.where(F.col("endpoint") != "queues")
 
-    verdicts_path = f"{warehouse}/_stream/verdicts"
-
     def load(batch: DataFrame, batch_id: int) -> None:
-        base.ensure_small_tables()
         batch.write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
-        new_days = _dates_of(spark.read.schema(API_LANDING).parquet(f"{store}/batch={batch_id}"))
-        if not new_days:
+        seen = read_table(spark, f"{wh.root}/_stream", "api_landing")
+        new = _dates_of(spark.read.schema(seen.schema).parquet(f"{store}/batch={batch_id}"))
+        if not new:
             return
-        old = _read_or_none(spark, verdicts_path)
-        done = [] if old is None else sorted(r[0] for r in old.select("call_date").collect())
-        if done and min(new_days) > max(done):
-            log.info("trigger %s: loading %d later dates", batch_id, len(new_days))
-            result = P.run_load(
-                spark, wh, new_days, numbers, threshold, now, point_in_time=True,
-                source=_LiveView(wh, base),
-            )
-            verdicts = old.unionByName(result.verdicts)
-        else:
-            log.info("trigger %s: re-running the load over every date seen", batch_id)
-            seen = read_table(spark, f"{warehouse}/_stream", "api_landing")
-            result = P.run_load(
-                spark, wh, _dates_of(seen), numbers, threshold, now, point_in_time=True,
-                source=base,
-            )
-            verdicts = result.verdicts
-        base.remember_trust()
-        out = f"{verdicts_path}-v{batch_id}"
-        verdicts.write.mode("overwrite").parquet(out)
-        spark.read.parquet(out).write.mode("overwrite").parquet(verdicts_path)
-        remove_own(spark, out)
+        again = take_back(wh, new[0])
+        days = _dates_of(seen.where(F.col("target_date") >= F.lit(new[0])))
+        log.info("trigger %s: %s %d dates from %s on", batch_id, "reloading" if again else "loading", len(days), new[0])
+        verdicts = P.run_load(spark, wh, days, numbers, threshold, now, point_in_time=True, landing=seen).verdicts
+        wh.create("day_verdicts")
+        wh.write("day_verdicts", wh.read("day_verdicts").where(~on_days(F.col("call_date"), days)).unionByName(verdicts))
 
     return _start(rows, load, checkpoint, "append", trigger)
 
@@ -514,4 +333,5 @@ def _dates_of(landing: DataFrame) -> list[dt.date]:
 
 
 def incremental_verdicts(spark: SparkSession, warehouse: str) -> DataFrame:
-    return spark.read.parquet(f"{warehouse}/_stream/verdicts")
+    """The verdict of every date loaded so far."""
+    return read_table(spark, warehouse, "day_verdicts")

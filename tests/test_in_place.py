@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from callboard import jobs
 from callboard.plans.views import VIEWS, kpi_views
-from callboard.sources.tables import read_table
+from callboard.sources.tables import read_days, read_table
 from tests.tables import write_tables
 
 NOW = dt.datetime(2025, 5, 3, 6, 0, 0)
@@ -54,7 +54,7 @@ def test_in_place_load_keeps_all_other_calls(spark, sf001, layout):
             rows.write.parquet(f"{own}/raw_cdrs.parquet")
     jobs.daily_load(spark, own, dates=[DAY], now=NOW, warehouse=own)
     assert _calls(spark, own) == _calls(spark, fresh)
-    assert _files_read(jobs.read_cdr_days(spark, own, [DAY])) == len(
+    assert _files_read(read_days(spark, own, "raw_cdrs", [DAY])) == len(
         glob.glob(f"{own}/raw_cdrs.parquet/call_date={DAY}/*.parquet"))
 
 

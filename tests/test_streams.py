@@ -167,7 +167,7 @@ def test_incremental_ingest_in_date_order_takes_the_fast_path(spark, sf01, caplo
         S.incremental_ingest(
             spark, S.stream_files(spark, watched, API_LANDING), wh, ck, seed=sf01, now=NOW
         ).awaitTermination()
-    assert sum("later dates" in m for m in caplog.messages) == 2
+    assert sum(" loading " in m for m in caplog.messages) == 3 and not any("reloading" in m for m in caplog.messages)
     one = tempfile.mkdtemp(prefix="callboard-bf-")
     verdicts = jobs.backfill_load(spark, sf01, now=NOW, warehouse=one)
     assert _key(S.incremental_verdicts(spark, wh)) == _key(verdicts)
