@@ -242,7 +242,7 @@ def _landing(spark, tables_dir) -> DataFrame:
 def cdr_pages_unwrap(spark, tables_dir) -> DataFrame:
     recs = L.cdr_page_records(_landing(spark, tables_dir))
     r = F.col("record_v")
-    rid = F.when(variant_is_object(r), variant_text(F.try_variant_get(r, "$.id", "variant")))
+    rid = F.when(variant_is_object(r), variant_text(F.try_variant_get("record_t", "$.id", "variant")))
     return recs.select(
         "target_date", "fetch_id", "page_no", "pos", rid.alias("record_id"),
         F.to_json(r).alias("record"),

@@ -55,13 +55,13 @@ def cdr_normalize(records: DataFrame, now: dt.datetime | None = None) -> DataFra
     (``''`` when it has none), else from a top-level ``to_id`` (``''`` when
     absent). Absent ``duration`` is 0 and absent ``caller_name`` is ``''``;
     present JSON nulls stay NULL."""
-    r = F.col("record_v")
-    to_v = F.try_variant_get(r, "$.to", "variant")
+    r, text = F.col("record_v"), F.col("record_t")
+    to_v = F.try_variant_get(text, "$.to", "variant")
     to_is_obj = variant_is_object(to_v)
     empty = F.lit("")
     to_id = F.when(
         to_is_obj, _first_or(to_v, ("id",), empty, variant_text)
-    ).otherwise(_first_or(r, ("to_id",), empty, variant_text))
+    ).otherwise(_first_or(text, ("to_id",), empty, variant_text))
 
     def when_text(key: str) -> Column:
         return parse_wallclock(variant_text(F.try_variant_get(r, f"$.{key}", "variant")), key)
@@ -70,14 +70,14 @@ def cdr_normalize(records: DataFrame, now: dt.datetime | None = None) -> DataFra
         "fetch_id",
         "page_no",
         "pos",
-        _first_or(r, ("id",), F.lit(None).cast("string"), variant_text).alias("cdr_id"),
+        _first_or(text, ("id",), F.lit(None).cast("string"), variant_text).alias("cdr_id"),
         to_id.alias("to_id"),
         when_text("start_time").alias("start_time"),
         when_text("answer_time").alias("answer_time"),
         when_text("end_time").alias("end_time"),
         _first_or(r, ("duration",), F.lit(0), as_int_half_even).cast("int").alias("duration"),
-        _first_or(r, ("caller_name",), empty, variant_text).alias("caller_name"),
-        variant_text(F.try_variant_get(r, "$.user", "variant")).alias("user_extension"),
+        _first_or(text, ("caller_name",), empty, variant_text).alias("caller_name"),
+        variant_text(F.try_variant_get(text, "$.user", "variant")).alias("user_extension"),
         now_literal(now).alias("ingested_at"),
         batch_id(F.col("target_date")).alias("ingestion_batch"),
         F.col("target_date"),
@@ -162,7 +162,7 @@ def queue_catalog_normalize(records: DataFrame) -> DataFrame:
         "fetch_id",
         "page_no",
         "pos",
-        _first_or(r, ("id", "queue_id"), F.lit(None).cast("string"), variant_text).alias(
+        _first_or(F.col("record_t"), ("id", "queue_id"), F.lit(None).cast("string"), variant_text).alias(
             "queue_id"
         ),
         _first_or(r, ("description", "name"), F.lit(""), variant_text).alias("description"),

@@ -23,6 +23,8 @@ Envelope rules, per endpoint:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +35,16 @@ LIST_KEYS = ("data", "results")
 
 PAGE_KEY = ["fetch_id", "page_no"]
 
+#: Keys whose values are stored as text, with a number. ``RESPELLED`` finds those numbers that parsing
+#: would spell in another way, such as 1.50, 1e2 or -0.
+_TEXT_KEY = r'("(?:id|to_id|queue_id|user|caller_name)"\s*:\s*)'
+NUMBER_AS_TEXT = _TEXT_KEY + r"(-?\d[\d.eE+-]*)(?=\s*[,}])"
+RESPELLED = _TEXT_KEY + r"-?(?:\d+[.eE]|\d{19}|(?<=-)0)"
+
 
 def parsed(landing: DataFrame) -> DataFrame:
-    """Landing rows with the parsed body (``_v``) and its shape (``_kind``).
+    """Landing rows with the parsed body (``_v``) and its shape (``_kind``). For a body with ids that
+    parsing would respell, ``_t`` is the same with those numbers as text.
     Persist the result when several outputs read it, so bodies are parsed
     once."""
     return _with_parse(landing)
@@ -44,21 +53,22 @@ def parsed(landing: DataFrame) -> DataFrame:
 def _with_parse(landing: DataFrame) -> DataFrame:
     if "_v" in landing.columns:
         return landing
-    v = F.try_parse_json(F.col("body"))
-    return landing.withColumn("_v", v).withColumn(
-        "_kind", F.when(F.col("_v").isNotNull(), json_kind(F.col("body")))
-    )
+    body = F.col("body")
+    as_text = F.try_parse_json(F.regexp_replace(body, NUMBER_AS_TEXT, '$1"$2"'))
+    return landing.withColumn("_v", F.try_parse_json(body)).withColumn(
+        "_kind", F.when(F.col("_v").isNotNull(), json_kind(body))
+    ).withColumn("_t", F.when(F.col("_v").isNotNull() & body.rlike(RESPELLED), as_text))
 
 
-def _cdr_list() -> F.Column:
-    return F.when(F.col("_kind") == "object", first_present(F.col("_v"), CDR_LIST_KEYS))
+def _cdr_list(v: str = "_v") -> F.Column:
+    return F.when(F.col("_kind") == "object", first_present(F.col(v), CDR_LIST_KEYS))
 
 
-def _plain_list() -> F.Column:
+def _plain_list(v: str = "_v") -> F.Column:
     """List value for splits and queues: the body array, or the first present
     list key of an object body (may be a variant null)."""
-    return F.when(F.col("_kind") == "array", F.col("_v")).when(
-        F.col("_kind") == "object", first_present(F.col("_v"), LIST_KEYS)
+    return F.when(F.col("_kind") == "array", F.col(v)).when(
+        F.col("_kind") == "object", first_present(F.col(v), LIST_KEYS)
     )
 
 
@@ -240,11 +250,14 @@ def chosen_cdr_fetch(fetches: DataFrame) -> DataFrame:
     )
 
 
-def _records_of(pages: DataFrame, list_col: F.Column) -> DataFrame:
-    arr = F.try_variant_get(list_col, "$", "array<variant>")
-    return pages.select("*", F.posexplode(arr).alias("pos", "record_v")).withColumn(
+def _records_of(pages: DataFrame, list_of: Callable[[str], F.Column]) -> DataFrame:
+    """One row per list element: ``record_v``, and ``record_t``, where ids keep the spelling of their number."""
+    def elements(v: str) -> F.Column:
+        return F.try_variant_get(list_of(v), "$", "array<variant>")
+
+    return pages.select("*", F.posexplode(elements("_v")).alias("pos", "record_v")).withColumn(
         "pos", F.col("pos").cast("int")
-    )
+    ).withColumn("record_t", F.coalesce(F.get(elements("_t"), F.col("pos")), F.col("record_v")))
 
 
 def distinct_pages(landing: DataFrame) -> DataFrame:
@@ -258,8 +271,8 @@ def cdr_page_records(landing: DataFrame) -> DataFrame:
     pages = _with_parse(
         distinct_pages(landing.where(F.col("endpoint") == "cdrs")).where(is_2xx(F.col("status")))
     ).where(F.col("_kind") == "object")
-    return _records_of(pages, _cdr_list()).select(
-        "target_date", "fetch_id", "page_no", "pos", "record_v"
+    return _records_of(pages, _cdr_list).select(
+        "target_date", "fetch_id", "page_no", "pos", "record_v", "record_t"
     )
 
 
@@ -270,8 +283,8 @@ def plain_list_records(landing: DataFrame, endpoint: str) -> DataFrame:
             is_2xx(F.col("status"))
         )
     )
-    return _records_of(pages, _plain_list()).select(
-        "target_date", "queue_id", "fetch_id", "page_no", "pos", "record_v"
+    return _records_of(pages, _plain_list).select(
+        "target_date", "queue_id", "fetch_id", "page_no", "pos", "record_v", "record_t"
     )
 
 

@@ -113,3 +113,16 @@ def test_label_rules(spark):
     assert sub == ["english", "french", "ai", "unknown", "ai", "ai", "ai", "ai", "unknown", "english", "ai"]
     assert word == ["english", "french", "ai", "unknown", "french", "english", "ai", "unknown", "unknown",
                     "english", "unknown"]
+
+
+def test_number_ids_keep_their_spelling(spark):
+    numbers = ["1.50", "1.0", "1", "1e2", "-0", "12345678901234567890123456789012345678901", "7"]
+    body = lambda key: '{"data": [%s], "more": false}' % ", ".join(
+        f'{{"{key}" : {n}, "to": {{"id": {n}}}, "caller_name": "\\"id\\": 1.50,", "duration": 1.5}}' for n in numbers)
+    tables = write_tables(api_landing=[_land("cdrs", 1, body("id")), _land("queues", 2, body("queue_id"), day=None)])
+    calls = jobs.cdr_normalize(spark, tables).orderBy("pos").collect()
+    assert [r.cdr_id for r in calls] == [r.to_id for r in calls] == numbers
+    assert {(r.caller_name, r.duration) for r in calls} == {('"id": 1.50,', 2)}
+    assert [r.queue_id for r in jobs.queue_catalog_normalize(spark, tables).orderBy("pos").collect()] == numbers
+    records = jobs.cdr_pages_unwrap(spark, tables).orderBy("pos").collect()
+    assert [r.record_id for r in records] == numbers and json.loads(records[0].record)["id"] == 1.5
