@@ -1,7 +1,7 @@
 """Token ids of whole texts, by the ``tokenizers`` library.
 
-A byte-level BPE never merges across the space before a word. Texts are
-therefore cut at those spaces, and each distinct word is encoded once and then looked
+A byte-level BPE never merges across the space before a word, a line break, or from a letter to a full stop or
+comma that ends the word. Texts are therefore cut there, and each distinct piece is encoded once and then looked
 up, which gives the ids of the whole text several times faster. Texts with
 runs of white space, where the rule has exceptions, are encoded whole."""
 
@@ -19,15 +19,23 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-#: Two white-space characters in a row.
-IRREGULAR = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]{2}"
-#: Words kept per Python worker, and text bytes encoded at once.
-WORDS_KEPT = 1_000_000
+#: Two white-space characters in a row, or the character that marks cuts.
+CUT = "\x01"
+IRREGULAR = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]{2}|\x01"
+#: What a Python worker remembers at most, pieces and their characters, and text bytes encoded at once.
+PIECES_KEPT = 800_000
+CHARS_KEPT = 16_000_000
 SLICE_BYTES = 4_000_000
 
 
+def pieces(texts: pa.Array) -> pa.Array:
+    """The pieces of each text that can be encoded apart. Together they are the text."""
+    marked = pc.replace_substring(pc.replace_substring(texts, " ", f"{CUT} "), "\n", f"{CUT}\n{CUT}")
+    return pc.split_pattern(pc.replace_substring_regex(marked, r"(\pL)([.,])(\x01|$)", rf"\1{CUT}\2\3"), CUT)
+
+
 class TextEncoder:
-    """Encodes Arrow string arrays and remembers the words it has seen."""
+    """Encodes Arrow string arrays and remembers the pieces it has seen."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -36,54 +44,34 @@ class TextEncoder:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.chars = 0
         self.ids, self.ends = array("I"), array("q", [0])
 
-    def _add(self, word: str, ids) -> None:
-        self.known[word] = len(self.ends) - 1
-        self.ids.extend(ids)
-        self.ends.append(len(self.ids))
-
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    @staticmethod
-    def _atoms(word: str) -> list[str]:
-        """Pieces that are encoded apart: lines, and a full stop or comma after a letter."""
-        out = []
-        for i, line in enumerate(word.split("\n")):
-            out += ["\n"] * (i > 0)
-            if line[-1:] in (".", ",") and line[-2:-1].isalpha():
-                out += [line[:-1], line[-1]]
-            elif line:
-                out.append(line)
-        return out
-
-    def _entries(self, words: list[str]) -> np.ndarray:
-        """The numbers of the words, encoding those not yet known."""
-        new = {w: self._atoms(w) for w in words if w not in self.known}
-        atoms = list({a for parts in new.values() for a in parts if a not in self.known})
-        for atom, ids in zip(atoms, self._whole(atoms)):
-            self._add(atom, ids)
-        for word, parts in new.items():
-            if word not in self.known:
-                at = [self.known[p] for p in parts]
-                self._add(word, [i for a in at for i in self.ids[self.ends[a]:self.ends[a + 1]]])
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+    def _entries(self, found: list[str]) -> np.ndarray:
+        """The numbers of the pieces, encoding those not yet known."""
+        new = [p for p in found if p not in self.known]
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        for ids in self._whole(new):
+            self.ids.extend(ids)
+            self.ends.append(len(self.ids))
+        self.chars += sum(map(len, new))
+        return np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in order, each text followed by ``end_id``, and
         the number of ids of each text."""
-        if len(self.known) > WORDS_KEPT:
+        if len(self.known) > PIECES_KEPT or self.chars > CHARS_KEPT:
             self._forget()
         texts = pc.fill_null(texts, "")
-        odd = np.flatnonzero(pc.match_substring_regex(texts, IRREGULAR).to_numpy(zero_copy_only=False))
-        regular = pc.if_else(pc.match_substring_regex(texts, IRREGULAR), "", texts) if len(odd) else texts
-        split = pc.split_pattern(regular, " ")
+        irregular = pc.match_substring_regex(texts, IRREGULAR)
+        odd = np.flatnonzero(irregular.to_numpy(zero_copy_only=False))
+        split = pieces(pc.if_else(irregular, "", texts) if len(odd) else texts)
         coded = split.flatten().dictionary_encode()
         first = np.concatenate(([0], np.cumsum(pc.list_value_length(split).to_numpy())))
-        later = self._entries(pc.binary_join_element_wise(" ", coded.dictionary, "").to_pylist())
-        entry = later[coded.indices.to_numpy()]
-        entry[first[:-1]] = self._entries([coded.dictionary[i].as_py() for i in coded.indices.to_numpy()[first[:-1]]])
+        entry = self._entries(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
 
         ends, ids = np.frombuffer(self.ends, np.int64), np.frombuffer(self.ids, np.uint32)
         size = ends[entry + 1] - ends[entry]
