@@ -11,22 +11,26 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callboard.functions import variant_is_object, variant_text
+from callboard.operators import approval as AP
 from callboard.operators import callers as CL
 from callboard.operators import calls as C
 from callboard.operators import capacity as CP
 from callboard.operators import catalog as CAT
 from callboard.operators import causes as CS
+from callboard.operators import fields as FD
 from callboard.operators import forecast as FC
 from callboard.operators import kpis as K
 from callboard.operators import merge as M
 from callboard.operators import normalize as N
 from callboard.operators import queues as Q
 from callboard.operators import requests as R
+from callboard.operators import service as SV
 from callboard.operators import validation as V
 from callboard.plans import load as P
 from callboard.plans import tables as T
@@ -168,6 +172,29 @@ def staffing_by_hour(
     return CP.staffing_by_hour(logical_calls(spark, tables_dir, numbers), target, wait_seconds)
 
 
+def service_level_daily(
+    spark, tables_dir, limit: float = CP.ANSWER_SECONDS, target: float = CP.SERVICE_LEVEL, numbers=DEFAULT_NUMBERS
+) -> DataFrame:
+    return SV.service_level_daily(logical_calls(spark, tables_dir, numbers), limit, target)
+
+
+def agent_workload(spark, tables_dir, numbers=DEFAULT_NUMBERS) -> DataFrame:
+    return SV.agent_workload(_t(spark, tables_dir, "raw_cdrs"), numbers)
+
+
+def _queue_offered(spark, tables_dir) -> DataFrame:
+    """The board's queue volume per date."""
+    total = F.col("kpi3_english") + F.col("kpi4_french") + F.col("kpi5_ai")
+    return queue_pivot(spark, tables_dir).select("call_date", total.alias("queue_offered_total"))
+
+
+def counting_models(spark, tables_dir, gap_minutes: int = 5, numbers=DEFAULT_NUMBERS) -> DataFrame:
+    """Each day's demand counted as calls, contacts and callers, against queue volume."""
+    return CL.counting_models(
+        logical_calls(spark, tables_dir, numbers), _t(spark, tables_dir, "cdr_callers"), _queue_offered(spark, tables_dir), gap_minutes
+    )
+
+
 # --- Verdicts ----------------------------------------------------------------
 
 
@@ -333,6 +360,31 @@ def skip_failed_fetches(spark, tables_dir, dates=None) -> DataFrame:
     return R.skip_failed_fetches(plan, fetches)
 
 
+def payload_fields(spark, tables_dir) -> DataFrame:
+    """The fields of all usable landed records, by JSON type."""
+    checkpoint_root(spark)
+    good = L.usable_pages(_landing(spark, tables_dir))
+    lists = {e: L.plain_list_records(good, e) for e in ("splits", "queues")}
+    found = {"cdrs": L.cdr_page_records(good), "stats": L.stats_records(good).where("usable"), **lists}
+    records = [r.select(F.lit(e).alias("endpoint"), "target_date", "record_v") for e, r in found.items()]
+    return FD.payload_fields(reduce(DataFrame.unionByName, records).where(variant_is_object(F.col("record_v"))))
+
+
+def refetch_plan(spark, tables_dir, numbers=DEFAULT_NUMBERS) -> DataFrame:
+    """The days and queues to load again, from a landed response or from the API."""
+    cdrs, splits, stats = board_inputs(spark, tables_dir)
+    span = cdrs.select(F.to_date("start_time").alias("d")).unionByName(
+        _landing(spark, tables_dir).select(F.col("target_date").alias("d"))).agg(F.min("d"), F.max("d")).first()
+    days = [span[0] + dt.timedelta(n) for n in range((span[1] - span[0]).days + 1)] if span[0] else []
+    calls = cdr_totals(spark, tables_dir, numbers)
+    return R.refetch_plan(
+        R.ingest_plan(spark, days, _t(spark, tables_dir, "queue_config")), cdrs, splits, stats,
+        _queue_offered(spark, tables_dir).toDF("target_date", "offered"),
+        calls.select(F.col("call_date").alias("target_date"), F.col("kpi1_total_incoming").alias("calls")),
+        landing_fetch_audit(spark, tables_dir),
+    )
+
+
 # --- Table changes and loads -----------------------------------------------------
 
 
@@ -481,6 +533,16 @@ def validation_upsert(
     return wh.read("validation_days")
 
 
+def week_approval(spark, tables_dir, now=None, warehouse=None) -> DataFrame:
+    """Which weeks are fully accepted. The latest one lifts the trust block if nothing speaks against it."""
+    wh = _warehouse(spark, tables_dir, warehouse)
+    checkpoint_root(spark)
+    weeks = AP.week_approval(wh.read("validation_days"), wh.read("trust_state")).checkpoint()
+    if not weeks.where("releases").isEmpty():
+        wh.write("trust_state", AP.trust_release(wh.read("trust_state"), weeks, now or dt.datetime.now()))
+    return weeks.drop("last_signoff")
+
+
 def trust_block(
     spark, tables_dir, dates=None, now=None, threshold=DEFAULT_DRIFT_THRESHOLD,
     numbers=DEFAULT_NUMBERS, warehouse=None,

@@ -88,3 +88,32 @@ def callback_list(calls: DataFrame, callers: DataFrame) -> DataFrame:
             F.max(F.struct("start_time", "call"))["call"]["caller_name"].alias("caller_name"),
         )
     )
+
+
+def counting_models(calls: DataFrame, callers: DataFrame, offered: DataFrame, gap_minutes: int = 5) -> DataFrame:
+    """Per date: calls, contacts and callers, the queue volume (``offered``), how far each count is
+    from it, and which is nearest.
+
+    A contact is a series of calls of one caller, each at most the gap after the one before; it counts on the date of its
+    first call. Calls of unknown callers are contacts and callers of their own. Calls are
+    compared within a caller's date, and dates by their first and last call only."""
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+    rows = calls_with_caller(calls, callers)
+    moments = rows.where(F.col("caller").isNotNull()).groupBy("caller", "call_date", "start_time").agg(F.count(F.lit(1)).alias("n"))
+    before = F.lag("start_time").over(Window.partitionBy("caller", "call_date").orderBy("start_time"))
+    days = moments.withColumn("apart", F.col("start_time") > before + gap).groupBy("caller", "call_date").agg(
+        F.sum("n").alias("calls"), F.count_if("apart").alias("more"), F.min("start_time").alias("first"), F.max("start_time").alias("last"))
+    earlier = F.lag("last").over(Window.partitionBy("caller").orderBy("call_date"))
+    known = days.withColumn("new", F.coalesce(F.col("first") > earlier + gap, F.lit(True))).select(
+        "call_date", "calls", (F.col("more") + F.col("new").cast("int")).alias("contacts"), F.lit(1).alias("callers"))
+    unknown = rows.where(F.col("caller").isNull()).groupBy("call_date").agg(F.count(F.lit(1)).alias("calls")).select(
+        "call_date", "calls", F.col("calls").alias("contacts"), F.col("calls").alias("callers"))
+    models = ("calls", "contacts", "callers")
+    total = F.coalesce("queue_offered_total", F.lit(0)).cast("bigint")
+    counts = known.unionByName(unknown).groupBy("call_date").agg(*[F.sum(m).alias(m) for m in models]).join(
+        offered, "call_date", "left").withColumn("queue_offered_total", total)
+    off = {m: F.abs(F.col(m) - F.col("queue_offered_total")) for m in models}
+    nearest = F.array_min(F.array(*[F.struct(off[m], F.lit(i).alias("i"), F.lit(m).alias("model")) for i, m in enumerate(models)]))
+    return counts.select(
+        "call_date", *models, "queue_offered_total",
+        *[F.try_divide(off[m] * 100.0, F.col(m)).alias(f"{m}_drift_pct") for m in models], nearest["model"].alias("best_model"))

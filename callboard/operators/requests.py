@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,3 +85,37 @@ def skip_failed_fetches(plan: DataFrame, fetches: DataFrame) -> DataFrame:
         "fetch_id",
         F.col("fetch_id").isNull().alias("skipped"),
     )
+
+
+def refetch_plan(
+    plan: DataFrame, cdrs: DataFrame, splits: DataFrame, stats: DataFrame, offered: DataFrame, monitored: DataFrame, audit: DataFrame
+) -> DataFrame:
+    """The requests of ``plan`` whose stored rows are missing or faulty, with the reason, and the landed
+    fetch to load instead. Without one, the API must be asked again.
+
+    ``offered`` and ``monitored`` are queue volume and monitored calls per ``target_date``, ``audit`` the landed
+    fetches by request."""
+    some = F.lit(True).alias("stored")
+    key = ["target_date", "queue_id"]
+    call_days = cdrs.select(F.to_date("start_time").alias("target_date")).distinct().select("target_date", some)
+    volumes = splits.where(F.col("period_type") == "day").groupBy(F.to_date("interval_ts").alias("target_date"), "queue_id").agg(
+        F.sum("volume").alias("volume"), some)
+    reports = stats.where(F.col("date_start") == F.col("date_end")).groupBy(F.col("date_start").alias("target_date"), "queue_id").agg(
+        F.max("calls_offered").alias("report"), some)
+    zero = lambda c: F.coalesce(c, F.lit(0))
+    of = lambda endpoint: plan.where(F.col("endpoint") == endpoint).select("target_date", "endpoint", "queue_id")
+    missing = F.when(F.col("stored").isNull(), "missing")
+    found = [
+        of("cdrs").join(call_days, "target_date", "left").join(offered, "target_date", "left").join(monitored, "target_date", "left")
+        .withColumn("reason", F.coalesce(missing, F.when(zero("offered") > zero("calls"), "short"))),
+        of("stats").join(reports, key, "left").join(volumes.drop("stored"), key, "left")
+        .withColumn("reason", F.coalesce(missing, F.when((zero("report") == 0) & (F.col("volume") > 0), "empty"))),
+        of("splits").join(volumes, key, "left")
+        .withColumn("reason", F.coalesce(missing, F.when(F.col("volume").isNull(), "empty"))),
+    ]
+    columns = ["target_date", "endpoint", "queue_id", "reason"]
+    faulty = reduce(DataFrame.unionByName, [f.select(*columns) for f in found]).where(F.col("reason").isNotNull())
+    landed = audit.select("target_date", "endpoint", F.col("queue_id").alias("landed_queue"), F.col("chosen_fetch_id").alias("landed_fetch_id"))
+    return faulty.join(landed, (faulty.target_date == landed.target_date) & (faulty.endpoint == landed.endpoint)
+                       & faulty.queue_id.eqNullSafe(landed.landed_queue), "left").select(
+        *[faulty[c] for c in columns], "landed_fetch_id")

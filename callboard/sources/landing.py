@@ -260,6 +260,11 @@ def _records_of(pages: DataFrame, list_of: Callable[[str], F.Column]) -> DataFra
     ).withColumn("record_t", F.coalesce(F.get(elements("_t"), F.col("pos")), F.col("record_v")))
 
 
+def usable_pages(landing: DataFrame) -> DataFrame:
+    """Landed rows that are not set aside."""
+    return _with_parse(landing).where(_reason().isNull())
+
+
 def distinct_pages(landing: DataFrame) -> DataFrame:
     """Landed rows with page copies removed."""
     return landing.dropDuplicates(PAGE_KEY)
