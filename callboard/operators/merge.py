@@ -14,8 +14,8 @@ Dates apply in ascending order, so whether a date is accepted can depend on
 earlier dates. That dependence only arises through *conflict rows*: rows
 already present before ``D`` that carry an id of ``B_D`` and that ``D``
 itself does not remove. Dates without conflict rows are decided from their
-own batch at once; only dates with conflict rows are decided one after
-another, each with one small job over those rows. The final table and each
+own batch at once. The others are decided in levels: all dates whose conflict rows hang only on
+dates decided before, with one small job per level. The final table and each
 date's state right after it loaded are then computed set-based from the
 accepted dates, so a backfill of many days writes each table once.
 
@@ -152,23 +152,34 @@ def resolve_cdr_dates(stored: DataFrame, batch: DataFrame) -> tuple[list[dt.date
     dates = sorted(r[0] for r in per_date)
     bad = {r[0] for r in per_date if r[1]}
     conflicts = conflict_rows(stored, batch)
-    dependent = sorted(r[0] for r in conflicts.select("target_date").distinct().collect())
-    dep = set(dependent)
+    dep = {r[0] for r in conflicts.select("target_date").distinct().collect()}
     accepted = [d for d in dates if d not in bad and d not in dep]
-    if not [d for d in dependent if d not in bad]:
+    if not dep - bad:
         return sorted(accepted), [d for d in dates if d not in set(accepted)]
     conflicts = conflicts.checkpoint(eager=True)
     off = off_date_keys(batch).checkpoint(eager=True)
-    for d in dependent:
-        if d in bad:
-            continue
-        earlier = [a for a in accepted if a < d]
-        rows = conflicts.where(F.col("target_date") == F.lit(d))
-        if _alive_before(rows, off, earlier).limit(1).count() == 0:
-            accepted.append(d)
+    needs = _dates_needed(conflicts, off)
+    waiting = dep - bad
+    while waiting:
+        level = [d for d in waiting if not needs.get(d, set()) & waiting]
+        rows = conflicts.where(_in_dates(F.col("target_date"), level))
+        refused = {r[0] for r in _alive_before(rows, off, accepted).select("target_date").distinct().collect()}
+        accepted += [d for d in level if d not in refused]
+        waiting -= set(level)
     accepted = sorted(accepted)
-    rejected = [d for d in dates if d not in set(accepted)]
-    return accepted, rejected
+    return accepted, [d for d in dates if d not in set(accepted)]
+
+
+def _dates_needed(conflicts: DataFrame, off: DataFrame) -> dict[dt.date, set[dt.date]]:
+    """For each date with conflict rows, the earlier dates whose acceptance
+    decides which of these rows are still there: the ones that add or remove them."""
+    added_or_replaced = conflicts.select("target_date", F.explode(F.array("origin", "start_date")).alias("needed"))
+    removed = conflicts.join(off, same_call()).select("target_date", F.col("by_date").alias("needed"))
+    pairs = added_or_replaced.unionByName(removed).where(F.col("needed") < F.col("target_date")).distinct().collect()
+    found: dict[dt.date, set[dt.date]] = {}
+    for date, needed in pairs:
+        found.setdefault(date, set()).add(needed)
+    return found
 
 
 def batch_key_check(stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -78,9 +78,8 @@ def tables_compact(spark: SparkSession, wh: Warehouse) -> DataFrame:
     Rows are regrouped by date before the write; large dates are split over several
     tasks. Each new table is compared with the old one before it replaces it. Rows without
     a date have a partition of their own. Loads keep this form."""
-    names = ("raw_cdrs", "raw_queue_stats", "raw_queue_splits")
     with wh.changing():
-        for name in names:
+        for name in PARTITION_DATES:
             root = wh.home(name)
             old = spark.read.parquet(table_path(root, name)).select(*file_layout(spark, root, name).names)
             new = spark.read.schema(old.schema).parquet(f"{wh.root}/{wh.write(name, old, as_given=True)}")
@@ -90,7 +89,7 @@ def tables_compact(spark: SparkSession, wh: Warehouse) -> DataFrame:
         spark.read.parquet(table_path(wh.root, name)).groupBy(
             F.lit(name).alias("table_name"), F.to_date(PARTITION_DATES[name]).alias("partition_date")
         ).agg(F.count(F.lit(1)).alias("row_count"), F.max("ingested_at").alias("last_ingested_at"))
-        for name in names
+        for name in PARTITION_DATES
     ]
     return reduce(DataFrame.unionByName, counts)
 

@@ -2,7 +2,7 @@
 
 A table named ``t`` lives at ``<root>/t.parquet``: a single Parquet file or
 a folder of them. The call and queue tables written by this package are folders
-partitioned by ``call_date`` (see ``PARTITION_DATES``), so a load rewrites only the days it changes.
+partitioned by ``call_date`` (see ``DAY_COLUMNS``), so a load rewrites only the days it changes.
 
 A :class:`Warehouse` writes into ``root`` and reads a table from ``root``
 when it is there, else from an optional read-only ``seed`` folder. With
@@ -30,9 +30,9 @@ from callboard.sources.schemas import ALL_TABLES
 
 PARTITION_COLUMN = "call_date"
 
-#: The column whose date a row's partition is, for tables that can be partitioned.
-PARTITION_DATES = {"raw_cdrs": "start_time", "raw_queue_stats": "date_start", "raw_queue_splits": "interval_ts",
-                   "landed_pages": "target_date"}
+#: The column whose date a row's partition is, for the call and queue tables and for all tables kept by day.
+PARTITION_DATES = {"raw_cdrs": "start_time", "raw_queue_stats": "date_start", "raw_queue_splits": "interval_ts"}
+DAY_COLUMNS = PARTITION_DATES | {"landed_pages": "target_date"}
 
 # Rows are regrouped by day before they are written, which gives few files per day.
 # Spark splits a day that holds a large part of all rows over several tasks. Files are capped in rows.
@@ -75,7 +75,7 @@ def read_days(spark: SparkSession, root: str, name: str, days: Iterable[dt.date
     days = set(days)
     if PARTITION_COLUMN in df.columns:
         return declared(df.where(on_days(F.col(PARTITION_COLUMN), days)), name)
-    column = PARTITION_DATES[name]
+    column = DAY_COLUMNS[name]
     found = on_days(F.to_date(column), days)
     if days and None not in days:
         kind = ALL_TABLES[name][column].dataType
@@ -88,7 +88,7 @@ def file_layout(spark: SparkSession, root: str, name: str) -> T.StructType:
     """The columns that the files of a table have, without its partition column."""
     CH.settle(spark, root)
     fields = spark.read.parquet(table_path(root, name)).schema.fields
-    return T.StructType([f for f in fields if f.name != PARTITION_COLUMN or name not in PARTITION_DATES])
+    return T.StructType([f for f in fields if f.name != PARTITION_COLUMN or name not in DAY_COLUMNS])
 
 
 def try_read_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
@@ -142,14 +142,14 @@ class Warehouse:
         CH.settle(self.spark, self.root)
         rows = read_table(self.spark, self.home(name), name)
         if new:
-            rows = rows.where(~on_days(F.to_date(PARTITION_DATES[name]), new)).unionByName(self._staged(name, new.values()))
+            rows = rows.where(~on_days(F.to_date(DAY_COLUMNS[name]), new)).unionByName(self._staged(name, new.values()))
         return rows
 
     def read_days(self, name: str, days: Iterable[dt.date | None]) -> DataFrame:
         """Rows of the given days (None: without a date), reading only those days."""
         new = self._pending(name)
         if "all" in new:
-            return self._staged(name, new.values()).where(on_days(F.to_date(PARTITION_DATES[name]), days))
+            return self._staged(name, new.values()).where(on_days(F.to_date(DAY_COLUMNS[name]), days))
         CH.settle(self.spark, self.root)
         rows = read_days(self.spark, self.home(name), name, set(days) - set(new))
         if set(days) & set(new):
@@ -187,7 +187,7 @@ class Warehouse:
 
     def _write_by_day(self, rows: DataFrame, name: str, folder: str) -> None:
         (
-            rows.withColumn(PARTITION_COLUMN, F.to_date(PARTITION_DATES[name])).hint("rebalance", PARTITION_COLUMN)
+            rows.withColumn(PARTITION_COLUMN, F.to_date(DAY_COLUMNS[name])).hint("rebalance", PARTITION_COLUMN)
             .write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(PARTITION_COLUMN)
             .parquet(f"{self.root}/{folder}")
         )
@@ -202,7 +202,7 @@ class Warehouse:
         rows = df if as_given else declared(df, name)
         with self.changing() as change:
             folder = self._new_folder(name)
-            if name in PARTITION_DATES:
+            if name in DAY_COLUMNS:
                 self._write_by_day(rows, name, folder)
             if not any(DAY_FOLDER in n for n in self.folders.names(folder)):  # a table without rows is a plain file
                 folder = self._new_folder(name)
@@ -217,7 +217,7 @@ class Warehouse:
         holds all their new rows and no others. Other days keep their files. The warehouse must have
         the table by day already, see ``adopt``."""
         if not self.is_by_day(name) or "all" in self._pending(name):  # it has no rows yet, or all are new
-            others = self.read(name).where(~on_days(F.to_date(PARTITION_DATES[name]), days))
+            others = self.read(name).where(~on_days(F.to_date(DAY_COLUMNS[name]), days))
             self.write(name, others.unionByName(declared(df, name)))
             return
         with self.changing() as change:
@@ -244,7 +244,7 @@ class Warehouse:
         """Give the warehouse its own copy of those tables that it lacks or has not by day yet.
         Their rows stay the same. Call it before the change that writes them."""
         lacking = [n for n in names if not (
-            self.is_by_day(n) if n in PARTITION_DATES else self.folders.exists(f"{n}.parquet"))]
+            self.is_by_day(n) if n in DAY_COLUMNS else self.folders.exists(f"{n}.parquet"))]
         if lacking:
             with self.changing():
                 at_once(*[partial(self._copy, name) for name in lacking])
