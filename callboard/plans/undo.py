@@ -49,7 +49,8 @@ def take_back(wh: Warehouse, undo_from: dt.date) -> bool:
     CH.settle(wh.spark, wh.root)
     changes = CH.history(wh.folders)
     loads = loads_in_effect(changes)
-    undone = loads[next((i for i, c in enumerate(loads) if c.note["load"]["dates"][-1] >= str(undo_from)), len(loads)):]
+    late = [max(c.note["load"]["dates"], default="") >= str(undo_from) for c in loads]
+    undone = loads[late.index(True):] if any(late) else []
     if not undone:
         return False
     old: dict[str, str | None] = {}

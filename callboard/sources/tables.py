@@ -66,6 +66,11 @@ def on_days(date: Column, days: Iterable[dt.date | None]) -> Column:
     return F.coalesce(found, F.lit(False)) | date.isNull() if None in days else found
 
 
+def off_days(date: Column, days: Iterable[dt.date | None]) -> Column:
+    """Whether a date is none of ``days``. A missing date is off them unless None is among them."""
+    return ~F.coalesce(on_days(date, days), F.lit(False))
+
+
 def read_days(spark: SparkSession, root: str, name: str, days: Iterable[dt.date | None]) -> DataFrame:
     """Stored rows of the given days (None: without a date). On a table
     partitioned by ``call_date`` the filter is a partition filter, so only those day folders are read; on
@@ -142,7 +147,7 @@ class Warehouse:
         CH.settle(self.spark, self.root)
         rows = read_table(self.spark, self.home(name), name)
         if new:
-            rows = rows.where(~on_days(F.to_date(DAY_COLUMNS[name]), new)).unionByName(self._staged(name, new.values()))
+            rows = rows.where(off_days(F.to_date(DAY_COLUMNS[name]), new)).unionByName(self._staged(name, new.values()))
         return rows
 
     def read_days(self, name: str, days: Iterable[dt.date | None]) -> DataFrame:
@@ -217,7 +222,7 @@ class Warehouse:
         holds all their new rows and no others. Other days keep their files. The warehouse must have
         the table by day already, see ``adopt``."""
         if not self.is_by_day(name) or "all" in self._pending(name):  # it has no rows yet, or all are new
-            others = self.read(name).where(~on_days(F.to_date(DAY_COLUMNS[name]), days))
+            others = self.read(name).where(off_days(F.to_date(DAY_COLUMNS[name]), days))
             self.write(name, others.unionByName(declared(df, name)))
             return
         with self.changing() as change:

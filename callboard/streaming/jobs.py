@@ -32,7 +32,7 @@ from callboard.session import checkpoint_root
 from callboard.settings import DEFAULT_DRIFT_THRESHOLD, DEFAULT_NUMBERS
 from callboard.sources import landing as L
 from callboard.sources.schemas import ALL_TABLES
-from callboard.sources.tables import Warehouse, on_days, read_table, try_read_table
+from callboard.sources.tables import Warehouse, off_days, read_table, try_read_table
 
 
 log = logging.getLogger(__name__)
@@ -269,7 +269,7 @@ def landing_health_stream(
                 F.countDistinct("fetch_id").alias("fetches"),
                 F.max("last_fetched_at").alias("last_fetched_at"),
             )
-            others = wh.read("landing_health").where(~on_days(F.col("target_date"), days))
+            others = wh.read("landing_health").where(off_days(F.col("target_date"), days))
             wh.write("landing_health", others.unionByName(fresh))
 
     return _start(pages, write, checkpoint, "update", trigger)
@@ -317,7 +317,7 @@ def incremental_ingest(
         log.info("trigger %s: %s %d dates from %s on", batch_id, "reloading" if again else "loading", len(days), new[0])
         verdicts = P.run_load(spark, wh, days, numbers, threshold, now, point_in_time=True, landing=seen).verdicts
         wh.create("day_verdicts")
-        wh.write("day_verdicts", wh.read("day_verdicts").where(~on_days(F.col("call_date"), days)).unionByName(verdicts))
+        wh.write("day_verdicts", wh.read("day_verdicts").where(off_days(F.col("call_date"), days)).unionByName(verdicts))
 
     return _start(rows, load, checkpoint, "append", trigger)
 

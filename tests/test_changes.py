@@ -12,6 +12,7 @@ from callboard import jobs
 from callboard.plans.undo import take_back
 from callboard.sources import changes as CH
 from callboard.sources.tables import Warehouse, read_table
+from tests.tables import write_tables
 
 NOW = dt.datetime(2025, 5, 3, 6, 0, 0)
 DAYS = [dt.date(2025, 4, 10), dt.date(2025, 4, 11)]
@@ -72,6 +73,23 @@ def test_a_failing_write_changes_nothing(spark, sf001, scratch):
         wh.write_days("raw_queue_stats", wh.read("raw_queue_stats"), DAYS)
 
 
+def test_rows_without_a_date_stay_when_days_change(spark, scratch):
+    at = dt.datetime(2025, 4, 10, 12)
+    tables = write_tables(raw_cdrs=[dict(cdr_id=str(i), start_time=t, ingested_at=NOW) for i, t in enumerate([None, at, at, at + dt.timedelta(1)])])
+    wh = Warehouse(spark, scratch, tables)
+    wh.adopt("raw_cdrs")
+    ids = lambda: sorted(r.cdr_id for r in wh.read("raw_cdrs").collect())
+    with wh.changing():
+        wh.write_days("raw_cdrs", wh.read_days("raw_cdrs", DAYS[:1]).where("cdr_id = '1'"), DAYS[:1])
+        assert ids() == ["0", "1", "3"]
+    assert ids() == ["0", "1", "3"]
+    wh.write_days("raw_cdrs", wh.read("raw_cdrs").limit(0), [None, *DAYS])
+    assert ids() == []
+    wh.adopt("raw_cdrs")
+    wh.write_days("raw_cdrs", read_table(spark, tables, "raw_cdrs"), [None, *DAYS])
+    assert ids() == ["0", "1", "2", "3"] and wh.is_by_day("raw_cdrs")
+
+
 def test_loads_are_taken_back(spark, sf001, scratch):
     undo_from, dates = dt.date(2025, 4, 20), [dt.date(2025, 4, d) for d in (12, 17, 20, 24, 25)]
     early, whole, undone = (Warehouse(spark, f"{scratch}/{n}", sf001) for n in ("early", "whole", "undone"))
